@@ -88,19 +88,21 @@ def with_calendar_features(df: DataFrame) -> DataFrame:
     )
 
 
-def curate(raw: DataFrame) -> DataFrame:
+def curate(raw: DataFrame, keep=()) -> DataFrame:
     """The cleaning and feature job: 18 raw columns in, 24 curated out.
 
     Keeps rows with area, type and incident date present (NULL only is
     missing), dispatch and arrival text present, both parsing strictly, and a
     response strictly between 0 and 120 minutes; then derives the features.
+    Columns named in ``keep`` (such as a source file or message identity)
+    are carried in front of the curated columns.
     """
-    df = drop_missing_required(raw.select(*RAW_COLUMNS))
+    df = drop_missing_required(raw.select(*keep, *RAW_COLUMNS))
     df = filter_timestamps_present(df)
     df = with_response_time(df)
     df = with_calendar_features(df)
     df = df.withColumn("slow_response", slow_flag(F.col("response_time_mins")))
-    return df.select(*CURATED_COLUMNS)
+    return df.select(*keep, *CURATED_COLUMNS)
 
 
 def curated_predicate() -> Column:
