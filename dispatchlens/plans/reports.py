@@ -128,7 +128,11 @@ def timestamp_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows per first failed cleaning rule ('kept' for curated rows)."""
+    """Raw rows per first failed cleaning rule ('kept' for curated rows).
+    The rejected rows are also stored, with their reason, as a side table."""
+    from dispatchlens.plans.curation import rejected_rows_side_table
+
+    rejected_rows_side_table(spark, data_dir)
     return R.rejected_rows_by_reason(_raw(spark, data_dir))
 
 
@@ -263,3 +267,48 @@ def curated_feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def emergency_response_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed dispatch and arrival times and response minutes."""
     return R.emergency_response_rows(_raw(spark, data_dir))
+
+
+# Repetition in the raw extract.
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids in more than one row, with rows and distinct versions."""
+    from dispatchlens.operators.dedup import duplicate_event_ids as build
+
+    return build(_raw(spark, data_dir))
+
+
+def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and distinct event ids of the raw extract."""
+    from dispatchlens.operators.dedup import duplicate_summary as build
+
+    return build(_raw(spark, data_dir))
+
+
+def latest_version_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current version per event id, merged into a stored table."""
+    from dispatchlens.operators.dedup import latest_version_per_event as build
+    from dispatchlens.sources.store import store_and_publish
+    from dispatchlens.sources.tables import work_root
+
+    latest = build(_raw(spark, data_dir))
+    return store_and_publish(
+        spark, latest, f"{work_root(spark)}/dispatchlens/latest_versions", "dispatch.incidents_current"
+    )
+
+
+def approx_heavy_hitter_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident types with at least 2% of calls, from Misra-Gries summaries."""
+    from pyspark.sql import functions as F
+
+    from dispatchlens.functions.missing import is_present
+    from dispatchlens.operators.heavy_hitters import heavy_hitters
+
+    raw = _raw(spark, data_dir)
+    values = raw.where(is_present("TYP_DESC")).select(F.col("TYP_DESC").alias("value"))
+    return (
+        heavy_hitters(values, support=0.02, error=0.0025)
+        .select(F.col("value").alias("TYP_DESC"), "est_frequency")
+        .orderBy(F.desc("est_frequency"), "TYP_DESC")
+    )
