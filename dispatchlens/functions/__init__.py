@@ -26,3 +26,17 @@ __all__ = [
     "mean_from_cents",
     "pct_half_up",
 ]
+
+
+def compute_once(df, **exprs):
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    Catalyst substitutes a projected expression into every filter and column
+    that refers to it, so an expensive parse used three times runs three
+    times.  Emitting the values from a one-row generator (``inline``) keeps
+    them as computed columns: predicates on them stay above the generator
+    and each row parses its text once.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

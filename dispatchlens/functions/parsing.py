@@ -1,10 +1,11 @@
 """Strict, time-zone-free parsing of the record's date and time text.
 
 A value parses only when every field has exactly its digit count, the date
-exists and nothing precedes or follows.  Times are wall-clock values without
-a zone; epoch seconds are computed as if they were UTC, from the calendar day
-number and the seconds of the day, so results never depend on the session
-time zone or on ANSI mode.
+exists and nothing precedes or follows.  The shape is checked with a regular
+expression and the fields are assembled with ``try_make_timestamp_ntz``,
+which returns NULL for impossible dates; no datetime formatter runs per row.
+Times are wall-clock values without a zone, so durations are the same in
+every session time zone and ANSI mode never raises.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dispatchlens.schema import DATE_FORMAT
-
 # Shapes of the three formats: MM/dd/yyyy, HH:mm:ss and MM/dd/yyyy hh:mm:ss a.
 DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
@@ -24,67 +23,56 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
+def _int(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
+
+
+def _ymd(c: Column):
+    return _int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2)
 
 
 def strict_date(c) -> Column:
     """``MM/dd/yyyy`` as a date, NULL when absent, malformed or impossible."""
     c = _col(c)
-    return F.when(c.rlike(DATE_SHAPE), F.try_to_date(c, DATE_FORMAT))
+    y, m, d = _ymd(c)
+    zero = F.lit(0)
+    return F.when(
+        c.rlike(DATE_SHAPE), F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
+    )
 
 
 def strict_hour(c) -> Column:
     """Hour 0-23 of ``HH:mm:ss`` text, NULL otherwise ('7:05:00', '24:00:00')."""
     c = _col(c)
-    return F.when(c.rlike(TIME_SHAPE), _int(F.substring(c, 1, 2)))
-
-
-def _stamp_fields(c: Column):
-    day = F.when(c.rlike(STAMP_SHAPE), F.try_to_date(F.substring(c, 1, 10), DATE_FORMAT))
-    hour12 = _int(F.substring(c, 12, 2))
-    hour = hour12 % 12 + F.when(F.substring(c, 21, 2) == F.lit("PM"), F.lit(12)).otherwise(F.lit(0))
-    minute = _int(F.substring(c, 15, 2))
-    second = _int(F.substring(c, 18, 2))
-    return day, hour, minute, second
-
-
-def strict_stamp_seconds(c) -> Column:
-    """Seconds since 1970-01-01 00:00 of ``MM/dd/yyyy hh:mm:ss a`` text read
-    as UTC; NULL when the text does not parse strictly."""
-    day, hour, minute, second = _stamp_fields(_col(c))
-    return (
-        F.unix_date(day).cast("long") * F.lit(86400)
-        + hour.cast("long") * F.lit(3600)
-        + minute * F.lit(60)
-        + second
-    )
+    return F.when(c.rlike(TIME_SHAPE), _int(c, 1, 2))
 
 
 def strict_stamp_ntz(c) -> Column:
     """``MM/dd/yyyy hh:mm:ss a`` text as a timestamp without time zone."""
-    day, hour, minute, second = _stamp_fields(_col(c))
+    c = _col(c)
+    y, m, d = _ymd(c)
+    hour = _int(c, 12, 2) % 12 + F.when(F.substring(c, 21, 2) == F.lit("PM"), F.lit(12)).otherwise(F.lit(0))
     return F.when(
-        day.isNotNull(),
-        F.try_make_timestamp_ntz(
-            F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second
-        ),
+        c.rlike(STAMP_SHAPE),
+        F.try_make_timestamp_ntz(y, m, d, hour, _int(c, 15, 2), _int(c, 18, 2)),
     )
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from start to end (timestamps without zone)."""
+    return F.timestamp_diff("SECOND", start, end)
+
+
+def strict_stamp_seconds(c) -> Column:
+    """Seconds since 1970-01-01 00:00 of stamp text read as UTC wall time."""
+    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), strict_stamp_ntz(c))
+
+
 def strict_date_ts_ntz(date_col, time_col) -> Column:
     """Incident date and time of day combined as a timestamp without zone."""
-    day = strict_date(date_col)
-    t = _col(time_col)
-    ok = t.rlike(TIME_SHAPE)
+    dc, tc = _col(date_col), _col(time_col)
+    y, m, d = _ymd(dc)
     return F.when(
-        day.isNotNull() & ok,
-        F.try_make_timestamp_ntz(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            _int(F.substring(t, 1, 2)),
-            _int(F.substring(t, 4, 2)),
-            _int(F.substring(t, 7, 2)),
-        ),
+        dc.rlike(DATE_SHAPE) & tc.rlike(TIME_SHAPE),
+        F.try_make_timestamp_ntz(y, m, d, _int(tc, 1, 2), _int(tc, 4, 2), _int(tc, 7, 2)),
     )

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispatchlens.functions import compute_once
 from dispatchlens.functions.missing import flag
-from dispatchlens.functions.parsing import strict_date, strict_hour, strict_stamp_seconds
+from dispatchlens.functions.parsing import seconds_between, strict_date, strict_hour, strict_stamp_ntz
 from dispatchlens.functions.rounding import cents_to_double, half_up_cents
 from dispatchlens.operators.cleaning import drop_missing_required, filter_timestamps_present
 from dispatchlens.schema import (
@@ -35,8 +36,9 @@ def response_cents(start: str = DISPATCH_COLUMN, end: str = ARRIVAL_COLUMN) -> C
     NULL when either time does not parse strictly or the difference is not
     positive (a non-positive difference never rounds above zero minutes).
     """
-    seconds = strict_stamp_seconds(end) - strict_stamp_seconds(start)
-    return F.when(seconds > F.lit(0), half_up_cents(seconds))
+    seconds = seconds_between(strict_stamp_ntz(start), strict_stamp_ntz(end))
+    # (10 s + 3) div 6 is not positive for s <= 0, so such rows fail "> 0"
+    return half_up_cents(seconds)
 
 
 def with_response_time(
@@ -50,13 +52,18 @@ def with_response_time(
     minutes (after rounding to two places)."""
     cents = F.col(CENTS)
     return (
-        df.withColumn(CENTS, response_cents(start, end))
+        compute_once(df, **{CENTS: response_cents(start, end)})
         .where((cents > F.lit(lo * 100)) & (cents < F.lit(hi * 100)))
         .withColumn("response_time_mins", cents_to_double(cents))
         .drop(CENTS)
     )
 
 
+def with_response_cents(df: DataFrame) -> DataFrame:
+    """Add the response in hundredths of a minute, parsed once per row."""
+    return compute_once(df, **{CENTS: response_cents()})
+
+
 def hour_of_day(col: str = "INCIDENT_TIME") -> Column:
     return strict_hour(col)
 
@@ -81,8 +88,7 @@ def slow_flag(minutes: Column, threshold: int = SLOW_RESPONSE_MINS) -> Column:
 def with_calendar_features(df: DataFrame) -> DataFrame:
     """Add hour_of_day, day_of_week, is_night and is_weekend."""
     return (
-        df.withColumn("hour_of_day", hour_of_day())
-        .withColumn("day_of_week", day_of_week())
+        compute_once(df, hour_of_day=hour_of_day(), day_of_week=day_of_week())
         .withColumn("is_night", night_flag(F.col("hour_of_day")))
         .withColumn("is_weekend", weekend_flag(F.col("day_of_week")))
     )
@@ -99,15 +105,18 @@ def curate(raw: DataFrame, keep=()) -> DataFrame:
     """
     df = drop_missing_required(raw.select(*keep, *RAW_COLUMNS))
     df = filter_timestamps_present(df)
-    df = with_response_time(df)
-    df = with_calendar_features(df)
-    df = df.withColumn("slow_response", slow_flag(F.col("response_time_mins")))
+    cents = F.col(CENTS)
+    df = compute_once(df, **{CENTS: response_cents()})
+    df = df.where((cents > F.lit(MIN_RESPONSE_MINS * 100)) & (cents < F.lit(MAX_RESPONSE_MINS * 100)))
+    df = with_calendar_features(df.withColumn("response_time_mins", cents_to_double(cents)))
+    df = df.withColumn("slow_response", flag(cents > F.lit(SLOW_RESPONSE_MINS * 100)))
     return df.select(*keep, *CURATED_COLUMNS)
 
 
 def curated_predicate() -> Column:
-    """True exactly for raw rows that survive curation (for audits)."""
-    cents = response_cents()
+    """True exactly for raw rows that survive curation; needs the response
+    hundredths from :func:`with_response_cents` in the row."""
+    cents = F.col(CENTS)
     required = F.col("BORO_NM").isNotNull() & F.col("TYP_DESC").isNotNull() & F.col(
         "INCIDENT_DATE"
     ).isNotNull()

@@ -229,7 +229,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     required = F.lit(True)
     for c in REQUIRED_COLUMNS:
         required = required & F.col(c).isNotNull()
-    return raw.agg(
+    from dispatchlens.operators.features import with_response_cents
+
+    return with_response_cents(raw).agg(
         F.count(F.lit(1)).alias("before_rows"),
         F.count_if(required).alias("after_rows"),
         F.count_if(curated_predicate()).alias("emergency_rows"),
@@ -243,16 +245,16 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
     """Per date or time column: present values and those that fail to parse."""
-    from dispatchlens.functions.parsing import strict_stamp_seconds
+    from dispatchlens.functions.parsing import strict_stamp_ntz
 
     checks = [
         ("CREATE_DATE", strict_date),
         ("INCIDENT_DATE", strict_date),
         ("INCIDENT_TIME", strict_hour),
-        ("ADD_TS", strict_stamp_seconds),
-        ("DISP_TS", strict_stamp_seconds),
-        ("ARRIVD_TS", strict_stamp_seconds),
-        ("CLOSNG_TS", strict_stamp_seconds),
+        ("ADD_TS", strict_stamp_ntz),
+        ("DISP_TS", strict_stamp_ntz),
+        ("ARRIVD_TS", strict_stamp_ntz),
+        ("CLOSNG_TS", strict_stamp_ntz),
     ]
     aggs = []
     for c, parse in checks:
@@ -264,15 +266,16 @@ def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
 
 
 def rejected_reason():
-    """The first cleaning rule a raw row fails, or 'kept'."""
-    from dispatchlens.functions.parsing import strict_stamp_seconds
-    from dispatchlens.operators.features import response_cents
+    """The first cleaning rule a raw row fails, or 'kept'.  Needs the
+    response hundredths added by ``features.with_response_cents``."""
+    from dispatchlens.functions.parsing import strict_stamp_ntz
+    from dispatchlens.operators.features import CENTS
 
     required = F.col("BORO_NM").isNull() | F.col("TYP_DESC").isNull() | F.col("INCIDENT_DATE").isNull()
     missing_ts = is_null_or_empty("DISP_TS") | is_null_or_empty("ARRIVD_TS")
-    unparseable = strict_stamp_seconds("DISP_TS").isNull() | strict_stamp_seconds("ARRIVD_TS").isNull()
-    cents = response_cents()
-    in_range = cents.isNotNull() & (cents < F.lit(12000))
+    unparseable = strict_stamp_ntz("DISP_TS").isNull() | strict_stamp_ntz("ARRIVD_TS").isNull()
+    cents = F.col(CENTS)
+    in_range = (cents > F.lit(0)) & (cents < F.lit(12000))
     return (
         F.when(required, "missing_required")
         .when(missing_ts, "missing_timestamp")
@@ -283,8 +286,11 @@ def rejected_reason():
 
 
 def rejected_rows_by_reason(raw: DataFrame) -> DataFrame:
+    from dispatchlens.operators.features import with_response_cents
+
     return (
-        raw.groupBy(rejected_reason().alias("reason"))
+        with_response_cents(raw)
+        .groupBy(rejected_reason().alias("reason"))
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("reason")
     )
@@ -292,14 +298,14 @@ def rejected_rows_by_reason(raw: DataFrame) -> DataFrame:
 
 def dispatch_delay_by_borough(raw: DataFrame) -> DataFrame:
     """Minutes from call entry to dispatch per area (0 < delay < 120)."""
-    from dispatchlens.functions.parsing import strict_stamp_seconds
+    from dispatchlens.functions.parsing import seconds_between, strict_stamp_ntz
     from dispatchlens.functions.rounding import half_up_cents, mean_from_cents
 
-    secs = strict_stamp_seconds("DISP_TS") - strict_stamp_seconds("ADD_TS")
-    cents = F.when(secs > 0, half_up_cents(secs))
+    from dispatchlens.functions import compute_once
+
+    secs = seconds_between(strict_stamp_ntz("ADD_TS"), strict_stamp_ntz("DISP_TS"))
     return (
-        raw.where(is_present("BORO_NM"))
-        .withColumn("_c", cents)
+        compute_once(raw.where(is_present("BORO_NM")), _c=half_up_cents(secs))
         .where((F.col("_c") > 0) & (F.col("_c") < 12000))
         .groupBy("BORO_NM")
         .agg(

@@ -44,8 +44,15 @@ def rejected_rows_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected raw row with its reason, and return them."""
     from dispatchlens.operators.reports import rejected_reason
 
+    from dispatchlens.operators.features import CENTS, with_response_cents
+
     raw = incidents_raw(spark, data_dir)
-    rejected = raw.withColumn("reason", rejected_reason()).where(F.col("reason") != "kept")
+    rejected = (
+        with_response_cents(raw)
+        .withColumn("reason", rejected_reason())
+        .where(F.col("reason") != "kept")
+        .drop(CENTS)
+    )
     return store_and_publish(
         spark, rejected, f"{work_root(spark)}/dispatchlens/rejected_rows", "dispatch.rejected_rows"
     )
