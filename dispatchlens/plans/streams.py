@@ -85,3 +85,17 @@ def stream_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
     stream, out, ck = _start(spark, data_dir, "quality")
     run(M.quality_job(stream, out, ck))
     return M.current_quality(spark, out)
+
+
+def file_stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land delivered files in a watched folder and curate each as it
+    appears, as a stream; returns the curated rows with file_name."""
+    from dispatchlens.sources.landing import land_feed_text
+    from dispatchlens.sources.tables import feed_lines
+    from dispatchlens.streaming.files import file_curation_job
+
+    run_dir = new_run_dir(spark, "streams/files")
+    folder = land_feed_text(spark, feed_lines(spark, data_dir), f"{run_dir}/landing")
+    out = f"{run_dir}/curated"
+    run(file_curation_job(spark, folder, out, f"{run_dir}/checkpoint"))
+    return spark.read.parquet(out)
