@@ -54,8 +54,14 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def drop_missing_required(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any required column is NULL; '' and spaces stay."""
-    return df.na.drop(how="any", subset=list(cols))
+    """Drop rows where any required column is NULL; '' and spaces stay.
+
+    Written as IS NOT NULL conjuncts (not ``na.drop``) so the rule reaches
+    the Parquet scan as pushed filters."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(f"`{c}`").isNotNull()
+    return df.where(cond)
 
 
 def filter_timestamps_present(
