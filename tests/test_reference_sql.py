@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from dispatchlens.plans import curation, reports
+from dispatchlens.plans import curation, feeds, reports
 from dispatchlens.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
@@ -13,12 +13,19 @@ ORDERED = {
     "volume_by_borough", "top_incident_types", "volume_by_hour_prefix",
     "arrival_coverage_by_borough", "arrival_coverage_by_hour", "volume_by_date",
     "volume_by_month_and_borough", "volume_by_type_and_borough", "top_types_per_borough",
-    "geo_grid_volume",
+    "geo_grid_volume", "response_by_borough_and_hour", "response_by_borough_and_type",
+    "response_by_hour_and_weekday", "response_by_precinct", "precinct_rank_within_borough",
+    "monthly_slow_trend", "response_minutes_histogram", "dispatch_delay_by_borough",
+    "busiest_hour_per_borough", "volume_by_borough_and_hour", "arrival_coverage_by_type",
+    "borough_spelling_variants", "rejected_rows_by_reason", "landed_volume_by_borough",
 }
 
 
 def _job(name):
-    return getattr(reports, name, None) or getattr(curation, name)
+    for module in (reports, curation, feeds):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 def _duck(data_dir, sql):
