@@ -19,6 +19,12 @@ def _norm(path: str) -> str:
     return p.rstrip("/")
 
 
+def sql_over_view(spark: SparkSession, df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name df as a temporary view (replacing an earlier one) and query it."""
+    df.createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
 def refuse_if_input(df: DataFrame, path: str) -> None:
     """Raise when ``path`` is, contains or lies inside one of df's input files."""
     target = _norm(path)
