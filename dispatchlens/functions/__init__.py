@@ -4,7 +4,7 @@ from dispatchlens.functions.missing import is_blank, is_null, is_null_or_empty,
 from dispatchlens.functions.parsing import (
     strict_date,
     strict_hour,
-    strict_stamp_seconds,
+    seconds_between,
     strict_stamp_ntz,
 )
 from dispatchlens.functions.rounding import (
@@ -20,7 +20,7 @@ __all__ = [
     "is_present",
     "strict_date",
     "strict_hour",
-    "strict_stamp_seconds",
+    "seconds_between",
     "strict_stamp_ntz",
     "half_up_cents",
     "mean_from_cents",

@@ -63,11 +63,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
-def strict_stamp_seconds(c) -> Column:
-    """Seconds since 1970-01-01 00:00 of stamp text read as UTC wall time."""
-    return seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), strict_stamp_ntz(c))
-
-
 def strict_date_ts_ntz(date_col, time_col) -> Column:
     """Incident date and time of day combined as a timestamp without zone."""
     dc, tc = _col(date_col), _col(time_col)

@@ -51,7 +51,8 @@ def misra_gries(values: DataFrame, k: int) -> DataFrame:
     counters by subtracting the (k+1)-th largest merged count.
     """
     partial = values.mapInPandas(_summaries(k), "value string, count long")
-    merged = partial.groupBy("value").agg(F.sum("count").alias("count")).persist()
+    # at most k rows per task; checkpointed so it is computed once
+    merged = partial.groupBy("value").agg(F.sum("count").alias("count")).checkpoint()
     top = merged.orderBy(F.desc("count")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("m"), F.min("count").alias("c")
     ).first()

@@ -287,14 +287,24 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_version_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per event id, merged into a stored table."""
+    """One current version per event id, merged into the stored table of
+    current versions for this extract (newer versions replace older ones,
+    new ids are inserted); a rerun over the same extract changes nothing."""
     from dispatchlens.operators.dedup import latest_version_per_event as build
+    from dispatchlens.operators.dedup import merge_latest
+    from dispatchlens.sources.landing import input_digest
     from dispatchlens.sources.store import store_and_publish
     from dispatchlens.sources.tables import work_root
 
-    latest = build(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    key = input_digest(raw)
+    table = f"dispatch.incidents_current_{key}"
+    if spark.catalog.tableExists(table):
+        current = merge_latest(spark.table(table), raw)
+    else:
+        current = build(raw)
     return store_and_publish(
-        spark, latest, f"{work_root(spark)}/dispatchlens/latest_versions", "dispatch.incidents_current"
+        spark, current, f"{work_root(spark)}/dispatchlens/current_versions/{key}", table
     )
 
 

@@ -26,11 +26,14 @@ def sql_over_view(spark: SparkSession, df: DataFrame, view: str, sql: str) -> Da
 
 
 def refuse_if_input(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` is, contains or lies inside one of df's input files."""
+    """Raise when ``path`` is one of df's input files, is the folder holding
+    one, or lies inside one.  Inputs in other folders below ``path`` (such
+    as earlier versions of a stored table) are untouched by a new write."""
     target = _norm(path)
     for f in df.inputFiles():
         src = _norm(f)
-        if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
+        folder = src.rsplit("/", 1)[0]
+        if src == target or target == folder or target.startswith(src + "/"):
             raise ValueError(f"output path {path} is also an input of the job ({f})")
 
 
@@ -65,7 +68,9 @@ def store_and_publish(
     spark: SparkSession, df: DataFrame, root: str, table: str | None = None
 ) -> DataFrame:
     """Store df as a new version, publish it if a table is named, and return
-    the stored rows read back from storage."""
+    the stored rows read back from storage.  An output root that is an
+    input, or the folder holding one, is refused."""
+    refuse_if_input(df, root)
     path = write_parquet_version(df, root)
     if table:
         publish_table(spark, table, path)

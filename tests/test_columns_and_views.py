@@ -43,3 +43,11 @@ def test_sql_over_view_matches_dataframe_report(spark, data_root):
     """
     got = [tuple(r) for r in sql_over_view(spark, curated, "incidents", sql).collect()]
     assert got == [tuple(r) for r in response_by_borough(curated).collect()]
+
+
+def test_store_refuses_input_folder(spark, data_root):
+    from dispatchlens.plans.curation import store_curated
+
+    raw = incidents_raw(spark, f"{data_root}/sf0.001")
+    with pytest.raises(ValueError):
+        store_curated(spark, raw, root=f"{data_root}/sf0.001")

@@ -142,3 +142,12 @@ def test_kmeans_fixed_point(spark, data_root):
         assert np.isclose((m.x * m.w).sum() / m.w.sum(), c[j][0])
         assert np.isclose((m.y * m.w).sum() / m.w.sum(), c[j][1])
         assert int(m.w.sum()) == members[j]
+
+
+def test_current_versions_rerun_is_stable(spark, data_root):
+    from dispatchlens.plans.reports import latest_version_per_event as job
+
+    d = f"{data_root}/odd"
+    first = sorted(map(tuple, job(spark, d).collect()), key=str)
+    second = sorted(map(tuple, job(spark, d).collect()), key=str)
+    assert first == second
