@@ -564,3 +564,46 @@ def emergency_response_rows(raw: DataFrame) -> DataFrame:
         "response_time_mins",
     )
 
+
+
+def on_scene_by_type(raw: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Minutes from arrival to closing per incident type.
+
+    Rows whose arrival and closing times both parse strictly and whose time
+    on scene is strictly between 0 and ``max_hours`` hours (after rounding
+    to two places) count; types exactly as stored, '' and NULL excluded.
+    """
+    from dispatchlens.functions import compute_once
+    from dispatchlens.functions.parsing import seconds_between, strict_stamp_ntz
+    from dispatchlens.functions.rounding import half_up_cents, mean_from_cents
+
+    secs = seconds_between(strict_stamp_ntz("ARRIVD_TS"), strict_stamp_ntz("CLOSNG_TS"))
+    limit = max_hours * 60 * 100
+    return (
+        compute_once(raw.where(is_present("TYP_DESC")), _c=half_up_cents(secs))
+        .where((F.col("_c") > 0) & (F.col("_c") < F.lit(limit)))
+        .groupBy("TYP_DESC")
+        .agg(
+            F.count(F.lit(1)).alias("total_incidents"),
+            F.sum("_c").alias("_cents"),
+            F.count_if(F.col("_c") > 6000).alias("over_60_count"),
+        )
+        .select(
+            "TYP_DESC",
+            "total_incidents",
+            mean_from_cents("_cents", "total_incidents").alias("avg_on_scene_mins"),
+            "over_60_count",
+        )
+        .orderBy(F.desc("avg_on_scene_mins"), "TYP_DESC")
+    )
+
+
+def response_by_patrol_area(curated: DataFrame) -> DataFrame:
+    """Response speed per patrol area (NULL a group of its own)."""
+    return response_stats(
+        curated,
+        ["PATRL_BORO_NM"],
+        total="total_incidents",
+        avg="avg_response_mins",
+        slow_pct="slow_pct",
+    ).orderBy(F.desc("avg_response_mins"), F.asc_nulls_first("PATRL_BORO_NM"))

@@ -391,6 +391,22 @@ FROM w
 """
 
 
+ON_SCENE_BY_TYPE_SQL = f"""
+WITH d AS (
+  SELECT TYP_DESC, (10 * ({_STAMP.format(c='CLOSNG_TS')} - {_STAMP.format(c='ARRIVD_TS')}) + 3) // 6 AS _c
+  FROM incidents_raw WHERE {_PRESENT.format(c='TYP_DESC')}
+), k AS (SELECT * FROM d WHERE _c > 0 AND _c < 144000)
+SELECT TYP_DESC, count(*) AS total_incidents, {_MEAN} AS avg_on_scene_mins,
+       count(*) FILTER (WHERE _c > 6000) AS over_60_count
+FROM k GROUP BY TYP_DESC ORDER BY avg_on_scene_mins DESC, TYP_DESC
+"""
+
+RESPONSE_BY_PATROL_AREA_SQL = CURATED_CTE + f"""
+SELECT PATRL_BORO_NM, count(*) AS total_incidents, {_MEAN} AS avg_response_mins, {_PCT} AS slow_pct
+FROM curated GROUP BY PATRL_BORO_NM ORDER BY avg_response_mins DESC, PATRL_BORO_NM NULLS FIRST
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -443,4 +459,6 @@ def reference_sql() -> dict[str, str]:
         "warehouse_external_table": WAREHOUSE_EXTERNAL_TABLE_SQL,
         "landed_volume_by_borough": LANDED_VOLUME_BY_BOROUGH_SQL,
         "landed_data_quality_summary": LANDED_DATA_QUALITY_SUMMARY_SQL,
+        "on_scene_by_type": ON_SCENE_BY_TYPE_SQL,
+        "response_by_patrol_area": RESPONSE_BY_PATROL_AREA_SQL,
     }

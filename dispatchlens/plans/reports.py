@@ -322,3 +322,13 @@ def approx_heavy_hitter_types(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("value").alias("TYP_DESC"), "est_frequency")
         .orderBy(F.desc("est_frequency"), "TYP_DESC")
     )
+
+
+def on_scene_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes on scene (arrival to closing) per incident type."""
+    return R.on_scene_by_type(_raw(spark, data_dir))
+
+
+def response_by_patrol_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, mean response and percentage slow per patrol area."""
+    return R.response_by_patrol_area(_curated(spark, data_dir))
