@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions import compute_once
 from dispatchlens.functions.missing import flag
-from dispatchlens.functions.parsing import seconds_between, strict_date, strict_hour, strict_stamp_ntz
+from dispatchlens.functions.parsing import seconds_between, strict_date, strict_hour, strict_stamp_seconds
 from dispatchlens.functions.rounding import cents_to_double, half_up_cents
 from dispatchlens.operators.cleaning import drop_missing_required, filter_timestamps_present
 from dispatchlens.schema import (
@@ -36,7 +36,7 @@ def response_cents(start: str = DISPATCH_COLUMN, end: str = ARRIVAL_COLUMN) -> C
     NULL when either time does not parse strictly or the difference is not
     positive (a non-positive difference never rounds above zero minutes).
     """
-    seconds = seconds_between(strict_stamp_ntz(start), strict_stamp_ntz(end))
+    seconds = seconds_between(strict_stamp_seconds(start), strict_stamp_seconds(end))
     # (10 s + 3) div 6 is not positive for s <= 0, so such rows fail "> 0"
     return half_up_cents(seconds)
 

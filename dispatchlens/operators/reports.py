@@ -245,16 +245,16 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
     """Per date or time column: present values and those that fail to parse."""
-    from dispatchlens.functions.parsing import strict_stamp_ntz
+    from dispatchlens.functions.parsing import strict_stamp_seconds
 
     checks = [
         ("CREATE_DATE", strict_date),
         ("INCIDENT_DATE", strict_date),
         ("INCIDENT_TIME", strict_hour),
-        ("ADD_TS", strict_stamp_ntz),
-        ("DISP_TS", strict_stamp_ntz),
-        ("ARRIVD_TS", strict_stamp_ntz),
-        ("CLOSNG_TS", strict_stamp_ntz),
+        ("ADD_TS", strict_stamp_seconds),
+        ("DISP_TS", strict_stamp_seconds),
+        ("ARRIVD_TS", strict_stamp_seconds),
+        ("CLOSNG_TS", strict_stamp_seconds),
     ]
     aggs = []
     for c, parse in checks:
@@ -268,12 +268,12 @@ def timestamp_parse_failures(raw: DataFrame) -> DataFrame:
 def rejected_reason():
     """The first cleaning rule a raw row fails, or 'kept'.  Needs the
     response hundredths added by ``features.with_response_cents``."""
-    from dispatchlens.functions.parsing import strict_stamp_ntz
+    from dispatchlens.functions.parsing import strict_stamp_seconds
     from dispatchlens.operators.features import CENTS
 
     required = F.col("BORO_NM").isNull() | F.col("TYP_DESC").isNull() | F.col("INCIDENT_DATE").isNull()
     missing_ts = is_null_or_empty("DISP_TS") | is_null_or_empty("ARRIVD_TS")
-    unparseable = strict_stamp_ntz("DISP_TS").isNull() | strict_stamp_ntz("ARRIVD_TS").isNull()
+    unparseable = strict_stamp_seconds("DISP_TS").isNull() | strict_stamp_seconds("ARRIVD_TS").isNull()
     cents = F.col(CENTS)
     in_range = (cents > F.lit(0)) & (cents < F.lit(12000))
     return (
@@ -574,10 +574,10 @@ def on_scene_by_type(raw: DataFrame, max_hours: int = 24) -> DataFrame:
     to two places) count; types exactly as stored, '' and NULL excluded.
     """
     from dispatchlens.functions import compute_once
-    from dispatchlens.functions.parsing import seconds_between, strict_stamp_ntz
+    from dispatchlens.functions.parsing import seconds_between, strict_stamp_seconds
     from dispatchlens.functions.rounding import half_up_cents, mean_from_cents
 
-    secs = seconds_between(strict_stamp_ntz("ARRIVD_TS"), strict_stamp_ntz("CLOSNG_TS"))
+    secs = seconds_between(strict_stamp_seconds("ARRIVD_TS"), strict_stamp_seconds("CLOSNG_TS"))
     limit = max_hours * 60 * 100
     return (
         compute_once(raw.where(is_present("TYP_DESC")), _c=half_up_cents(secs))

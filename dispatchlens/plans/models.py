@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from dispatchlens.functions.missing import is_null_or_empty
-from dispatchlens.functions.parsing import strict_stamp_ntz
+from dispatchlens.functions.parsing import strict_stamp_seconds
 from dispatchlens.operators import models as MD
 from dispatchlens.operators.clustering import grid_points, kmeans_fixed_point
 from dispatchlens.operators.cleaning import drop_missing_required
@@ -46,7 +46,7 @@ def score_missing_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     model.write().save(f"{new_run_dir(spark, 'models')}/slow_classifier_all")
     pending = with_calendar_features(
         drop_missing_required(raw).where(
-            strict_stamp_ntz("DISP_TS").isNotNull() & is_null_or_empty("ARRIVD_TS")
+            strict_stamp_seconds("DISP_TS").isNotNull() & is_null_or_empty("ARRIVD_TS")
         )
     )
     return MD.slow_probability(model, pending).select("CAD_EVNT_ID", "BORO_NM", "TYP_DESC", "slow_probability")

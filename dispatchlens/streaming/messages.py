@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.parsing import seconds_between, strict_date_ts_ntz, strict_stamp_ntz
+from dispatchlens.functions.parsing import strict_date_ts_ntz, strict_stamp_ntz
 from dispatchlens.functions.rounding import mean_from_cents
 from dispatchlens.operators.aggregates import cents_of
 from dispatchlens.operators.features import curate
@@ -66,7 +66,7 @@ def late_message_job(messages: DataFrame, out: str, checkpoint: str, late_second
     recs = records(dedup_messages(messages)).withColumn("added_ts", strict_stamp_ntz("ADD_TS"))
     late = (
         recs.where(F.col("added_ts").isNotNull())
-        .withColumn("lateness_seconds", seconds_between(F.col("added_ts"), F.col("broker_ts")).cast("long"))
+        .withColumn("lateness_seconds", F.timestamp_diff("SECOND", F.col("added_ts"), F.col("broker_ts")))
         .where(F.col("lateness_seconds") > F.lit(late_seconds))
         .select("topic", "kafka_partition", "msg_offset", "CAD_EVNT_ID", "added_ts", "broker_ts", "lateness_seconds")
     )
