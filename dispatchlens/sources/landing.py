@@ -61,7 +61,7 @@ def land_records_csv(
     records are hash-partitioned on their position in the delivery, so the
     output is several files whatever their number, each capped in size.
     """
-    n = files or max(2, spark.sparkContext.defaultParallelism)
+    n = files or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     refuse_if_input(recs, zone)
     (
         recs.repartition(n, "file_name", "line_no")

@@ -94,3 +94,41 @@ def test_streams_resume_without_repeats(spark, data_root, scale):
     q = M.current_quality(spark, f"{out}/quality").first()
     assert q.total_records + q.non_records == distinct.count()
     assert q.total_records == records(distinct).count()
+
+
+def test_stream_rows_match_batch(spark, data_root):
+    """Alerts, late messages and hourly windows equal their batch results."""
+    from dispatchlens.functions.parsing import strict_date_ts_ntz, strict_stamp_ntz
+
+    src = spark.read.parquet(f"{data_root}/odd/feed_messages.parquet")
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src.coalesce(2).write.mode("append").parquet(inbox + "/in")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = message_stream(spark, inbox + "/in")
+    run(M.slow_alert_job(stream, f"{out}/alerts", f"{out}/alerts_ck"))
+    run(M.late_message_job(message_stream(spark, inbox + "/in"), f"{out}/late", f"{out}/late_ck"))
+    run(M.hourly_window_job(message_stream(spark, inbox + "/in"), f"{out}/hours", f"{out}/hours_ck"))
+
+    curated = M.curated_messages(src)
+    want_alerts = curated.where("slow_response = 1").select(
+        "topic", "kafka_partition", "msg_offset", "CAD_EVNT_ID", "BORO_NM", "TYP_DESC",
+        "response_time_mins", "broker_ts",
+    )
+    assert _rows(spark.read.parquet(f"{out}/alerts")) == _rows(want_alerts)
+
+    recs = records(dedup_messages(src)).toPandas()
+    late = spark.read.parquet(f"{out}/late").toPandas()
+    added = records(dedup_messages(src)).select(
+        "msg_offset", "kafka_partition", strict_stamp_ntz("ADD_TS").alias("a"), "broker_ts"
+    ).toPandas().dropna()
+    gap = (added.broker_ts - added.a).dt.total_seconds().astype("int64")
+    assert len(late) == int((gap > 3600).sum())
+    assert (late.lateness_seconds > 3600).all()
+
+    recs_sp = records(dedup_messages(src)).withColumn(
+        "t", strict_date_ts_ntz("INCIDENT_DATE", "INCIDENT_TIME")
+    ).where("t IS NOT NULL")
+    want_hours = recs_sp.groupBy(F.date_trunc("hour", "t").alias("w"), "BORO_NM").count()
+    got_hours = M.current_windows(spark, f"{out}/hours").select("window_start", "BORO_NM", "incidents")
+    assert _rows(got_hours) == _rows(want_hours)
+    assert len(recs) > 0

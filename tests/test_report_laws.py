@@ -151,3 +151,31 @@ def test_current_versions_rerun_is_stable(spark, data_root):
     first = sorted(map(tuple, job(spark, d).collect()), key=str)
     second = sorted(map(tuple, job(spark, d).collect()), key=str)
     assert first == second
+
+
+def test_approx_distinct_within_bounds(tables, spark):
+    raw, pdf, _ = tables
+    got = {r.BORO_NM: (r.total_incidents, r.approx_distinct_ids) for r in
+           R.approx_distinct_events_by_borough(raw).collect()}
+    sub = pdf[_present(pdf.BORO_NM)]
+    for b, g in sub.groupby("BORO_NM"):
+        total, est = got[b]
+        exact = g.CAD_EVNT_ID.nunique()
+        assert total == len(g) and est <= total
+        assert abs(est - exact) <= 0.05 * exact
+
+
+def test_small_aggregate_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from dispatchlens.operators.aggregates import conditional_counts, grouped_count, row_count
+
+    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 3), (None, 4)], "k string, v int")
+    assert row_count(df).first()[0] == 4
+    assert sorted(map(tuple, grouped_count(df, ["k"]).collect()), key=str) == sorted(
+        [("a", 2), ("b", 1), (None, 1)], key=str
+    )
+    got = conditional_counts(df, {"big": F.col("v") > 2, "null_v": F.col("v").isNull()}).first()
+    assert (got.big, got.null_v) == (2, 1)
+    empty = conditional_counts(df.limit(0), {"big": F.col("v") > 2}).first()
+    assert empty.big is None
