@@ -492,6 +492,7 @@ def response_minutes_histogram(curated: DataFrame, width: int = 10) -> DataFrame
             "bin_start_mins"
         )
     ).agg(F.count(F.lit(1)).alias("incidents"))
+    # a window over all bins: at most 12 aggregated rows
     total = F.sum("incidents").over(Window.partitionBy())
     return (
         bins.withColumn("share_pct", pct_half_up("incidents", total))

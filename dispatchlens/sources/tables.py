@@ -12,26 +12,33 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.schema import RAW_COLUMNS
+from dispatchlens.schema import RAW_SCHEMA
 
+FEED_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; with a schema, no footer is read
+    to infer one."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def incidents_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw call extract: 18 nullable strings in export order."""
-    return read_table(spark, data_dir, "incidents_raw").select(*RAW_COLUMNS)
+    return read_table(spark, data_dir, "incidents_raw", RAW_SCHEMA)
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical lines of delivered CSV files: file_name, line_no, line."""
-    return read_table(spark, data_dir, "feed_lines").select("file_name", "line_no", "line")
+    return read_table(spark, data_dir, "feed_lines", FEED_LINES_SCHEMA)
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw call messages read from the topic."""
-    return read_table(spark, data_dir, "feed_messages")
+    from dispatchlens.sources.messages import MESSAGE_SCHEMA
+
+    return read_table(spark, data_dir, "feed_messages", MESSAGE_SCHEMA)
 
 
 def work_root(spark: SparkSession) -> str:
