@@ -33,11 +33,11 @@ CENTS = "_response_cents"
 def response_cents(start: str = DISPATCH_COLUMN, end: str = ARRIVAL_COLUMN) -> Column:
     """Arrival minus dispatch in hundredths of a minute, rounded half up.
 
-    NULL when either time does not parse strictly or the difference is not
-    positive (a non-positive difference never rounds above zero minutes).
+    NULL when either time does not parse strictly.  A difference of zero or
+    less seconds gives zero or less, so the "more than 0 minutes" rule drops
+    it, as rounding it to two places would.
     """
     seconds = seconds_between(strict_stamp_seconds(start), strict_stamp_seconds(end))
-    # (10 s + 3) div 6 is not positive for s <= 0, so such rows fail "> 0"
     return half_up_cents(seconds)
 
 
