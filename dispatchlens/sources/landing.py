@@ -79,6 +79,19 @@ def read_landed_csv(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS).csv(zone)
 
 
+def landed_zone_inventory(spark: SparkSession, zone: str) -> DataFrame:
+    """Per landed CSV file: its path, size in bytes and record count, read
+    from Spark's file metadata column (files without records do not
+    appear)."""
+    return (
+        read_landed_csv(spark, zone)
+        .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("bytes"))
+        .groupBy("file_path", "bytes")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy("file_path")
+    )
+
+
 def land_feed_lines(spark: SparkSession, lines: DataFrame, zone: str) -> str:
     """Keep an exact Parquet copy of the delivered lines in the zone; a zone
     that already holds a landing is reused and nothing is moved."""

@@ -33,6 +33,29 @@ def message_stream(
     )
 
 
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:
+    """Stream a Kafka topic as call messages (needs Spark's Kafka connector
+    on the classpath).  Kafka's key, value, partition, offset and timestamp
+    map onto the message columns; broker time is taken as UTC wall clock."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("kafka_partition"),
+        F.col("topic"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        F.timestamp_add(
+            "MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        ).alias("broker_ts"),
+    )
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """Each message identity once (exact; on a stream the identities seen
     are kept in the state store)."""

@@ -132,3 +132,15 @@ def test_stream_rows_match_batch(spark, data_root):
     got_hours = M.current_windows(spark, f"{out}/hours").select("window_start", "BORO_NM", "incidents")
     assert _rows(got_hours) == _rows(want_hours)
     assert len(recs) > 0
+
+
+def test_landed_zone_inventory(spark, data_root):
+    from dispatchlens.sources.landing import landed_zone_inventory
+
+    lines = spark.read.parquet(f"{data_root}/sf0.01/feed_lines.parquet")
+    recs = feed_csv.read_accepted_records(lines)
+    zone = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/zone"
+    land_records_csv(spark, recs, zone, files=4)
+    inv = landed_zone_inventory(spark, zone).collect()
+    assert sum(r.records for r in inv) == recs.count()
+    assert all(r.bytes > 0 for r in inv) and len(inv) >= 2
