@@ -52,11 +52,15 @@ def raw_fields(record) -> Column:
 
 def field_value(f: Column) -> Column:
     """A written field's value: quotes removed and doubled quotes undone;
-    an empty field, quoted or not, is NULL."""
+    an empty field, quoted or not, is NULL.  Text after a closing quote is
+    kept as written.  A quoted field with no quote inside (the usual case)
+    is unwrapped without a regular expression."""
+    middle = f.substr(F.lit(2), F.length(f) - F.lit(2))
+    plain_quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= F.lit(2)) & ~middle.contains('"')
     inner = F.regexp_extract(f, r'(?s)^"(' + _IN_QUOTES + r")", 1)
     rest = F.regexp_extract(f, r'(?s)^"' + _IN_QUOTES + r'"(.*)$', 1)
     quoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    value = F.when(f.startswith('"'), quoted).otherwise(f)
+    value = F.when(plain_quoted, middle).when(f.startswith('"'), quoted).otherwise(f)
     return F.nullif(value, F.lit(""))
 
 
