@@ -22,9 +22,17 @@ def curated_root(spark: SparkSession) -> str:
     return f"{work_root(spark)}/dispatchlens/incidents_curated"
 
 
-def store_curated(spark: SparkSession, raw: DataFrame, root: str | None = None) -> DataFrame:
-    """Curate raw rows, store them as a new version and publish it."""
-    return store_and_publish(spark, curate(raw), root or curated_root(spark), CURATED_TABLE)
+def store_curated(
+    spark: SparkSession, raw: DataFrame, root: str | None = None, partition_by=None
+) -> DataFrame:
+    """Curate raw rows, store them as a new version and publish it.
+
+    ``partition_by`` (for example a month column added by the caller) lays
+    the version out in folders that later filters can prune; off by default.
+    """
+    return store_and_publish(
+        spark, curate(raw), root or curated_root(spark), CURATED_TABLE, partition_by
+    )
 
 
 def curate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,13 +65,13 @@ def publish_table(spark: SparkSession, table: str, path: str) -> None:
 
 
 def store_and_publish(
-    spark: SparkSession, df: DataFrame, root: str, table: str | None = None
+    spark: SparkSession, df: DataFrame, root: str, table: str | None = None, partition_by=None
 ) -> DataFrame:
     """Store df as a new version, publish it if a table is named, and return
     the stored rows read back from storage.  An output root that is an
     input, or the folder holding one, is refused."""
     refuse_if_input(df, root)
-    path = write_parquet_version(df, root)
+    path = write_parquet_version(df, root, partition_by)
     if table:
         publish_table(spark, table, path)
     return spark.read.parquet(path)
