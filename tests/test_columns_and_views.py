@@ -51,3 +51,19 @@ def test_store_refuses_input_folder(spark, data_root):
     raw = incidents_raw(spark, f"{data_root}/sf0.001")
     with pytest.raises(ValueError):
         store_curated(spark, raw, root=f"{data_root}/sf0.001")
+
+
+def test_partitioned_curated_store(spark, data_root):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from dispatchlens.plans.curation import store_curated
+
+    raw = incidents_raw(spark, f"{data_root}/odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = store_curated(spark, raw, root=root, partition_by=["is_weekend"])
+    cols = curate(raw).columns
+    got = sorted(map(tuple, stored.select(*cols).collect()), key=str)
+    assert got == sorted(map(tuple, curate(raw).collect()), key=str)
+    assert stored.where(F.col("is_weekend") == 1).count() == curate(raw).where("is_weekend = 1").count()
