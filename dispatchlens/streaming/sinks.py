@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,8 @@ def current_from_change_log(spark: SparkSession, log: str, keys: Sequence[str],
     """Each group's row from the latest batch that changed it."""
     try:
         changes = spark.read.parquet(log)
-    except Exception:
+    except AnalysisException:
+        # no batch has produced a change yet
         return spark.createDataFrame([], schema)
     value_cols = [c for c in changes.columns if c not in (*keys, BATCH)]
     latest = F.max_by(F.struct(*value_cols), BATCH)
