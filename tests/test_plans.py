@@ -28,3 +28,16 @@ def test_reports_prune_columns_and_aggregate_partially(spark, data_root):
     assert plan.count("HashAggregate") >= 2
     plan = _plan(R.top_incident_types(raw))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_curated_report_is_one_fused_stage_before_its_shuffle(spark, data_root):
+    from dispatchlens.plans.reports import response_by_borough
+
+    df = response_by_borough(spark, f"{data_root}/sf0.01")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "*(1) Generate inline" in final
+    assert "*(1) HashAggregate" in final and "partial_count" in final
+    scan = [line for line in final.split("\n") if "FileScan parquet" in line][0]
+    assert "ADD_TS" not in scan and "Latitude" not in scan
