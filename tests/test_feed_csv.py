@@ -1,6 +1,8 @@
 """Reading delivered CSV lines as records, checked against a brute-force
 reading of the same lines."""
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -109,3 +111,29 @@ def test_delivered_files_match_brute_force(spark, data_root, scale):
     got = feed_csv.records(spark.read.parquet(path), 500).collect()
     got = sorted((r.file_name, r.line_no, r.record, tuple(r.fields)) for r in got)
     assert got == sorted(want)
+
+
+def _py_header(line):
+    names = line.removeprefix("\ufeff").split(",")
+    return [re.sub(r"^\s+|\s+$", "", n).replace('"', "") for n in names]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_csv_curation_end_to_end(spark, data_root, scale):
+    from dispatchlens.operators.features import curate
+    from dispatchlens.plans.incremental import curate_feed_files
+
+    pdf = pd.read_parquet(f"{data_root}/{scale}/feed_lines.parquet")
+    rows = []
+    for f, g in pdf.groupby("file_name"):
+        head = g[g.line_no == 1].line
+        if head.empty or _py_header(head.iloc[0]) != RAW_COLUMNS:
+            continue
+        for _, text in file_records(list(zip(g.line_no, g.line))):
+            fields = split_record(text)
+            rows.append((f, *[fields[i] if i < len(fields) else None for i in range(18)]))
+    schema = "file_name string, " + ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
+    want = curate(spark.createDataFrame(rows, schema), keep=["file_name"])
+    got = curate_feed_files(spark.read.parquet(f"{data_root}/{scale}/feed_lines.parquet"))
+    key = lambda t: tuple((v is None, str(v)) for v in t)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
