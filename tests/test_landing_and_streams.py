@@ -144,3 +144,37 @@ def test_landed_zone_inventory(spark, data_root):
     inv = landed_zone_inventory(spark, zone).collect()
     assert sum(r.records for r in inv) == recs.count()
     assert all(r.bytes > 0 for r in inv) and len(inv) >= 2
+
+
+def test_file_curation_resumes_without_repeats(spark, data_root):
+    from dispatchlens.plans.incremental import append_new_files, curate_feed_files
+    from dispatchlens.sources.landing import land_feed_text
+    from dispatchlens.streaming.files import file_curation_job
+
+    lines = spark.read.parquet(f"{data_root}/sf0.1/feed_lines.parquet")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first = lines.where(F.col("file_name").isin(names[: len(names) // 2]))
+    want = _rows(curate_feed_files(lines))
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    append_new_files(spark, first, out + "/incremental")
+    append_new_files(spark, lines, out + "/incremental")
+    append_new_files(spark, lines, out + "/incremental")
+    assert _rows(spark.read.parquet(out + "/incremental")) == want
+
+    watched = out + "/landing"
+    land_feed_text(spark, first, watched)
+    run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
+    # the remaining files arrive in the watched folder after the first run
+    rest = lines.join(first.select("file_name").distinct(), "file_name", "left_anti")
+    (
+        rest.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", F.col("line").alias("value"))
+        .write.mode("append")
+        .partitionBy("file_name")
+        .text(watched)
+    )
+    run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
+    run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
+    assert _rows(spark.read.parquet(out + "/stream")) == want
