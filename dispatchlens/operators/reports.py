@@ -608,3 +608,24 @@ def response_by_patrol_area(curated: DataFrame) -> DataFrame:
         avg="avg_response_mins",
         slow_pct="slow_pct",
     ).orderBy(F.desc("avg_response_mins"), F.asc_nulls_first("PATRL_BORO_NM"))
+
+
+def response_by_radio_code(curated: DataFrame) -> DataFrame:
+    """Response speed per radio call code (NULL a group of its own)."""
+    return response_stats(
+        curated,
+        ["RADIO_CODE"],
+        total="total_incidents",
+        avg="avg_response_mins",
+        slow_pct="slow_pct",
+    ).orderBy(F.desc("avg_response_mins"), F.asc_nulls_first("RADIO_CODE"))
+
+
+def volume_by_precinct_and_hour(raw: DataFrame) -> DataFrame:
+    """Raw calls per precinct (not NULL) and parsed hour (NULL a group)."""
+    return (
+        raw.where(F.col("NYPD_PCT_CD").isNotNull())
+        .groupBy("NYPD_PCT_CD", strict_hour("INCIDENT_TIME").alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("incidents"))
+        .orderBy("NYPD_PCT_CD", F.asc_nulls_first("hour_of_day"))
+    )

@@ -407,6 +407,18 @@ FROM curated GROUP BY PATRL_BORO_NM ORDER BY avg_response_mins DESC, PATRL_BORO_
 """
 
 
+RESPONSE_BY_RADIO_CODE_SQL = CURATED_CTE + f"""
+SELECT RADIO_CODE, count(*) AS total_incidents, {_MEAN} AS avg_response_mins, {_PCT} AS slow_pct
+FROM curated GROUP BY RADIO_CODE ORDER BY avg_response_mins DESC, RADIO_CODE NULLS FIRST
+"""
+
+VOLUME_BY_PRECINCT_AND_HOUR_SQL = f"""
+SELECT NYPD_PCT_CD, {_HOUR.format(c='INCIDENT_TIME')} AS hour_of_day, count(*) AS incidents
+FROM incidents_raw WHERE NYPD_PCT_CD IS NOT NULL GROUP BY 1, 2
+ORDER BY NYPD_PCT_CD, hour_of_day NULLS FIRST
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -461,4 +473,6 @@ def reference_sql() -> dict[str, str]:
         "landed_data_quality_summary": LANDED_DATA_QUALITY_SUMMARY_SQL,
         "on_scene_by_type": ON_SCENE_BY_TYPE_SQL,
         "response_by_patrol_area": RESPONSE_BY_PATROL_AREA_SQL,
+        "response_by_radio_code": RESPONSE_BY_RADIO_CODE_SQL,
+        "volume_by_precinct_and_hour": VOLUME_BY_PRECINCT_AND_HOUR_SQL,
     }

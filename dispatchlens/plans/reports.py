@@ -332,3 +332,13 @@ def on_scene_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_by_patrol_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, mean response and percentage slow per patrol area."""
     return R.response_by_patrol_area(_curated(spark, data_dir))
+
+
+def response_by_radio_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, mean response and percentage slow per radio call code."""
+    return R.response_by_radio_code(_curated(spark, data_dir))
+
+
+def volume_by_precinct_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw call volume per precinct and hour of day, for precinct shifts."""
+    return R.volume_by_precinct_and_hour(_raw(spark, data_dir))

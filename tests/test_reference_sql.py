@@ -18,7 +18,8 @@ ORDERED = {
     "monthly_slow_trend", "response_minutes_histogram", "dispatch_delay_by_borough",
     "busiest_hour_per_borough", "volume_by_borough_and_hour", "arrival_coverage_by_type",
     "borough_spelling_variants", "rejected_rows_by_reason", "landed_volume_by_borough",
-    "on_scene_by_type", "response_by_patrol_area",
+    "on_scene_by_type", "response_by_patrol_area", "response_by_radio_code",
+    "volume_by_precinct_and_hour",
 }
 
 
