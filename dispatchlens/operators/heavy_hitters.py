@@ -28,45 +28,50 @@ def _summaries(k: int):
             return {v: c - cut for v, c in counts.items() if c - cut > 0}
 
         counts: dict = {}
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             # count the batch exactly, then fold into the k counters
             for value, c in pdf["value"].value_counts(sort=False, dropna=True).items():
                 counts[value] = counts.get(value, 0) + int(c)
             if len(counts) > 2 * k:
                 counts = reduce_to(counts)
         counts = reduce_to(counts)
+        # the task's row count travels as one extra row with a NULL value
         yield pd.DataFrame(
-            {"value": pd.Series(list(counts.keys()), dtype=object),
-             "count": pd.Series(list(counts.values()), dtype="int64")}
+            {"value": pd.Series(list(counts.keys()) + [None], dtype=object),
+             "count": pd.Series(list(counts.values()) + [rows], dtype="int64")}
         )
 
     return per_partition
 
 
-def misra_gries(values: DataFrame, k: int) -> DataFrame:
-    """Summary (value, count) of a one-column DataFrame named ``value``.
+def misra_gries(values: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Summary (value, count) of a one-column DataFrame named ``value`` of
+    non-NULL values, and the number of rows, from one pass over the data.
 
     Per-task summaries have at most k rows each.  They are merged by summing
-    counts per value (at most k rows per task) and reduced once more to k
-    counters by subtracting the (k+1)-th largest merged count.
+    counts per value and reduced once more to k counters by subtracting the
+    (k+1)-th largest merged count.
     """
-    partial = values.mapInPandas(_summaries(k), "value string, count long")
-    # at most k rows per task; checkpointed so it is computed once
-    merged = partial.groupBy("value").agg(F.sum("count").alias("count")).checkpoint()
+    # at most k + 1 rows per task; checkpointed so the data is read once
+    partial = values.mapInPandas(_summaries(k), "value string, count long").checkpoint()
+    n = partial.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("count"))
     top = merged.orderBy(F.desc("count")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("m"), F.min("count").alias("c")
     ).first()
     cut = int(top["c"]) if top["m"] > k else 0
-    return merged.select("value", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
+    summary = merged.select("value", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
+    return summary, int(n)
 
 
 def heavy_hitters(values: DataFrame, support: float = 0.02, error: float = 0.0025) -> DataFrame:
     """Values with frequency at least ``support`` of the rows, estimated
     within ``error`` of the rows; no value below ``support - 2 * error``
-    can appear.  Returns (value, est_frequency, n)."""
+    can appear.  Returns (value, est_frequency)."""
     k = int(1 / error)
-    n = values.count()
-    summary = misra_gries(values, k)
+    summary, n = misra_gries(values, k)
     threshold = support * n - n / (k + 1)
     return summary.where(F.col("count") >= F.lit(threshold)).select(
         "value", F.col("count").alias("est_frequency")
