@@ -54,7 +54,7 @@ def _means(points: DataFrame, centers) -> dict[int, tuple[float, float, int]]:
     return {r["j"]: (r["cx"], r["cy"], r["n"]) for r in rows}
 
 
-def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 300):
+def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 1000):
     """Centers and member counts of a k-means fixed point of weighted points.
 
     Returns (centers, members); k is reduced to the number of distinct points
