@@ -566,7 +566,6 @@ def emergency_response_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-
 def on_scene_by_type(raw: DataFrame, max_hours: int = 24) -> DataFrame:
     """Minutes from arrival to closing per incident type.
 

@@ -134,4 +134,3 @@ def incremental_curation_append(spark: SparkSession, data_dir: str) -> DataFrame
     append_new_files(spark, lines, out)
     append_new_files(spark, lines, out)
     return spark.read.parquet(out)
-

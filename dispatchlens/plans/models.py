@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from dispatchlens.functions.missing import is_null_or_empty
 from dispatchlens.functions.parsing import strict_stamp_seconds
 from dispatchlens.operators import models as MD
@@ -60,6 +59,3 @@ def incident_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "cluster_id int, center_x double, center_y double, members bigint"
     ).orderBy("cluster_id")
-
-
-

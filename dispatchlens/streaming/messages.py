@@ -183,4 +183,3 @@ def current_quality(spark: SparkSession, log: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     return read_landed_csv(spark, out)
-

@@ -40,8 +40,8 @@ def split_record(text: str) -> list[str | None]:
                 cur = []
                 state = "start"
             else:
+                # text after a closing quote is kept as written
                 cur.append(ch)
-                state = "junk"
                 state = "plain"
     fields.append("".join(cur))
     out = []
