@@ -10,7 +10,8 @@ levels so no window partition ever holds more than ``chunk_lines`` rows:
    file, a running window gives each line's state for both possible chunk
    start states.
 2. A window over the (much smaller) per-chunk summaries fixes each chunk's
-   real start state, and a join brings it back to the lines.
+   real start state, and a join brings it back to the lines.  The windowed
+   lines are checkpointed in between, so they are parsed once.
 
 Record lines are then grouped by their start line and split into fields.
 """
@@ -99,6 +100,13 @@ def record_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         starts = (F.col(f"sb{s}") == 0) & (F.col("text") != "")
         data = data.withColumn(f"start{s}", F.when(starts, F.col("line_no")))
         data = data.withColumn(f"lstart{s}", F.max(f"start{s}").over(upto))
+    # both the per-chunk summaries and the final join read these lines:
+    # materialize them once in the checkpoint folder instead of scanning,
+    # parsing and shuffling the lines twice
+    data = data.select(
+        "file_name", "chunk", "line_no", "text", "sa0", "sa1", "sb0", "sb1",
+        "start0", "start1", "lstart0", "lstart1",
+    ).checkpoint()
 
     chunks = data.groupBy("file_name", "chunk").agg(
         F.max_by(F.struct("sa0", "sa1"), "line_no").alias("fn"),
