@@ -3,15 +3,17 @@
 Only attributes known when a call is dispatched are features: area, type,
 crime-in-progress class, precinct, patrol area, radio code, hour, weekday
 and the night and weekend flags; never response, dispatch, arrival or
-closing times.  Categories are indexed with an extra bucket for values not
-seen in training (and NULL), then one-hot encoded, so every row is scored.
+closing times.  Categories are one-hot encoded by hashing into a fixed-size
+sparse vector (``FeatureHasher``): no list of category values is collected
+on the driver however many spellings the data holds, and values never seen
+in training simply land in their own hashed slot, so every row is scored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -40,24 +42,18 @@ def is_test_row(id_col: str = "CAD_EVNT_ID"):
     return F.substring(F.col(id_col), -1, 1).isin("0", "1")
 
 
+HASH_FEATURES = 1 << 18
+
+
 def _features():
-    idx = [
-        StringIndexer(
-            inputCols=[f"f_{c}" for c in CATEGORICAL],
-            outputCols=[f"i_{c}" for c in CATEGORICAL],
-            handleInvalid="keep",
-            stringOrderType="alphabetAsc",
+    """Tagged category strings and the numeric flags, hashed together."""
+    return [
+        FeatureHasher(
+            inputCols=[f"f_{c}" for c in CATEGORICAL] + [f"n_{c}" for c in NUMERIC],
+            outputCol="features",
+            numFeatures=HASH_FEATURES,
         )
     ]
-    ohe = OneHotEncoder(
-        inputCols=[f"i_{c}" for c in CATEGORICAL],
-        outputCols=[f"o_{c}" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    vec = VectorAssembler(
-        inputCols=[f"o_{c}" for c in CATEGORICAL] + [f"n_{c}" for c in NUMERIC], outputCol="features"
-    )
-    return idx + [ohe, vec]
 
 
 def fit_slow_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
