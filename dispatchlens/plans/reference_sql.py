@@ -419,6 +419,40 @@ ORDER BY NYPD_PCT_CD, hour_of_day NULLS FIRST
 """
 
 
+ROLLING_7DAY_VOLUME_SQL = f"""
+WITH d AS (
+  SELECT BORO_NM, {_DATE.format(c='INCIDENT_DATE')} AS incident_date, count(*) AS incidents
+  FROM incidents_raw
+  WHERE {_PRESENT.format(c='BORO_NM')} AND {_DATE.format(c='INCIDENT_DATE')} IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT BORO_NM, incident_date, incidents,
+  (sum(incidents) OVER (PARTITION BY BORO_NM ORDER BY incident_date
+     RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))::BIGINT AS trailing_7d
+FROM d ORDER BY BORO_NM, incident_date
+"""
+
+HEADER_NORMALIZATION_CHECK_SQL = """
+WITH h AS (
+  SELECT file_name,
+    list_transform(string_split(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END, ','),
+                   lambda x: replace(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '"', '')) AS header_names
+  FROM feed_lines WHERE line_no = 1
+)
+SELECT file_name, header_names,
+  header_names = ['CAD_EVNT_ID', 'CREATE_DATE', 'INCIDENT_DATE', 'INCIDENT_TIME', 'NYPD_PCT_CD',
+                  'BORO_NM', 'PATRL_BORO_NM', 'GEO_CD_X', 'GEO_CD_Y', 'RADIO_CODE', 'TYP_DESC',
+                  'CIP_JOBS', 'ADD_TS', 'DISP_TS', 'ARRIVD_TS', 'CLOSNG_TS', 'Latitude', 'Longitude']
+    AS matches_expected,
+  len(list_distinct(header_names)) < len(header_names) AS has_duplicates
+FROM h
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = """
+SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, msg_value, broker_ts FROM feed_messages
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference SQL."""
     return {
@@ -475,4 +509,7 @@ def reference_sql() -> dict[str, str]:
         "response_by_patrol_area": RESPONSE_BY_PATROL_AREA_SQL,
         "response_by_radio_code": RESPONSE_BY_RADIO_CODE_SQL,
         "volume_by_precinct_and_hour": VOLUME_BY_PRECINCT_AND_HOUR_SQL,
+        "rolling_7day_volume": ROLLING_7DAY_VOLUME_SQL,
+        "header_normalization_check": HEADER_NORMALIZATION_CHECK_SQL,
+        "stream_dedup_messages": STREAM_DEDUP_MESSAGES_SQL,
     }

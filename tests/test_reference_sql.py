@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from dispatchlens.plans import curation, feeds, reports
+from dispatchlens.plans import curation, feeds, reports, streams
 from dispatchlens.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
@@ -19,12 +19,12 @@ ORDERED = {
     "busiest_hour_per_borough", "volume_by_borough_and_hour", "arrival_coverage_by_type",
     "borough_spelling_variants", "rejected_rows_by_reason", "landed_volume_by_borough",
     "on_scene_by_type", "response_by_patrol_area", "response_by_radio_code",
-    "volume_by_precinct_and_hour",
+    "volume_by_precinct_and_hour", "rolling_7day_volume",
 }
 
 
 def _job(name):
-    for module in (reports, curation, feeds):
+    for module in (reports, curation, feeds, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -32,7 +32,7 @@ def _job(name):
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("incidents_raw", "feed_lines"):
+    for t in ("incidents_raw", "feed_lines", "feed_messages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
@@ -41,12 +41,16 @@ def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
+def _plain(row):
+    return tuple(list(v) if isinstance(v, (list, tuple)) else v for v in row)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_root, scale, name):
     data_dir = f"{data_root}/{scale}"
-    got = [tuple(r) for r in _job(name)(spark, data_dir).collect()]
-    want = _duck(data_dir, SQL[name])
+    got = [_plain(tuple(r)) for r in _job(name)(spark, data_dir).collect()]
+    want = [_plain(r) for r in _duck(data_dir, SQL[name])]
     if name in ORDERED:
         assert got == want
     else:
