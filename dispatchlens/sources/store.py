@@ -25,26 +25,26 @@ def sql_over_view(spark: SparkSession, df: DataFrame, view: str, sql: str) -> Da
     return spark.sql(sql)
 
 
-def refuse_if_input(df: DataFrame, path: str) -> None:
+def refuse_if_input(df: DataFrame, path: str, input_files=None) -> None:
     """Raise when ``path`` is one of df's input files, is the folder holding
     one, or lies inside one.  Inputs in other folders below ``path`` (such
     as earlier versions of a stored table) are untouched by a new write."""
     target = _norm(path)
-    for f in df.inputFiles():
+    for f in input_files if input_files is not None else df.inputFiles():
         src = _norm(f)
         folder = src.rsplit("/", 1)[0]
         if src == target or target == folder or target.startswith(src + "/"):
             raise ValueError(f"output path {path} is also an input of the job ({f})")
 
 
-def write_parquet_version(df: DataFrame, root: str, partition_by=None) -> str:
+def write_parquet_version(df: DataFrame, root: str, partition_by=None, input_files=None) -> str:
     """Write df to a new version folder under root and return its path.
 
     The folder is new, so the write uses Spark's error-if-exists mode and a
     rerun never overwrites earlier output.
     """
     path = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
-    refuse_if_input(df, path)
+    refuse_if_input(df, path, input_files)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,8 +70,9 @@ def store_and_publish(
     """Store df as a new version, publish it if a table is named, and return
     the stored rows read back from storage.  An output root that is an
     input, or the folder holding one, is refused."""
-    refuse_if_input(df, root)
-    path = write_parquet_version(df, root, partition_by)
+    inputs = df.inputFiles()
+    refuse_if_input(df, root, inputs)
+    path = write_parquet_version(df, root, partition_by, inputs)
     if table:
         publish_table(spark, table, path)
     return spark.read.parquet(path)
