@@ -11,7 +11,8 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _norm(path: str) -> str:
@@ -69,10 +70,22 @@ def store_and_publish(
 ) -> DataFrame:
     """Store df as a new version, publish it if a table is named, and return
     the stored rows read back from storage.  An output root that is an
-    input, or the folder holding one, is refused."""
+    input, or the folder holding one, is refused.
+
+    The rows written are counted while writing (an ``Observation``, no
+    extra pass) and compared with a count of the stored version before it
+    is published, so an incomplete write is never published.
+    """
     inputs = df.inputFiles()
     refuse_if_input(df, root, inputs)
-    path = write_parquet_version(df, root, partition_by, inputs)
+    written = Observation()
+    path = write_parquet_version(
+        df.observe(written, F.count(F.lit(1)).alias("rows")), root, partition_by, inputs
+    )
+    stored = spark.read.parquet(path)
+    stored_rows = stored.count()
+    if stored_rows != written.get["rows"]:
+        raise RuntimeError(f"stored {stored_rows} rows at {path}, wrote {written.get['rows']}")
     if table:
         publish_table(spark, table, path)
-    return spark.read.parquet(path)
+    return stored
