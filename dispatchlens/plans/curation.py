@@ -64,3 +64,40 @@ def rejected_rows_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_publish(
         spark, rejected, f"{work_root(spark)}/dispatchlens/rejected_rows", "dispatch.rejected_rows"
     )
+
+
+def curate_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated table and report, from the same single scan of the
+    raw extract, the cleaning audit and the blank profile.
+
+    Observations attached below the cleaning filters count every raw row
+    while the curated rows are written; the stored version's own count gives
+    the rows kept.  One row: before_rows, after_rows, rows_dropped,
+    emergency_rows, then one blank count per raw column (``blank_<name>``).
+    """
+    from pyspark.sql import Observation
+
+    from dispatchlens.functions.missing import is_blank
+    from dispatchlens.schema import RAW_COLUMNS, REQUIRED_COLUMNS
+
+    raw = incidents_raw(spark, data_dir)
+    required = F.lit(True)
+    for c in REQUIRED_COLUMNS:
+        required = required & F.col(c).isNotNull()
+    seen = Observation()
+    observed = raw.observe(
+        seen,
+        F.count(F.lit(1)).alias("before_rows"),
+        F.count_if(required).alias("after_rows"),
+        *[F.count_if(is_blank(F.col(f"`{c}`"))).alias(f"blank_{c}") for c in RAW_COLUMNS],
+    )
+    stored = store_curated(spark, observed)
+    kept = stored.count()
+    m = seen.get
+    row = (m["before_rows"], m["after_rows"], m["before_rows"] - m["after_rows"], kept) + tuple(
+        m[f"blank_{c}"] for c in RAW_COLUMNS
+    )
+    schema = "before_rows bigint, after_rows bigint, rows_dropped bigint, emergency_rows bigint, " + ", ".join(
+        f"`blank_{c}` bigint" for c in RAW_COLUMNS
+    )
+    return spark.createDataFrame([row], schema)

@@ -67,3 +67,17 @@ def test_partitioned_curated_store(spark, data_root):
     got = sorted(map(tuple, stored.select(*cols).collect()), key=str)
     assert got == sorted(map(tuple, curate(raw).collect()), key=str)
     assert stored.where(F.col("is_weekend") == 1).count() == curate(raw).where("is_weekend = 1").count()
+
+
+def test_curate_with_audit_matches_separate_reports(spark, data_root):
+    from dispatchlens.operators.reports import cleaning_audit
+    from dispatchlens.plans.curation import curate_with_audit
+
+    d = f"{data_root}/odd"
+    got = curate_with_audit(spark, d).first().asDict()
+    raw = incidents_raw(spark, d)
+    assert {k: got[k] for k in ("before_rows", "after_rows", "rows_dropped", "emergency_rows")} == (
+        cleaning_audit(raw).first().asDict()
+    )
+    prof = blank_profile(raw).first().asDict()
+    assert {k[len("blank_"):]: v for k, v in got.items() if k.startswith("blank_")} == prof
