@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispatchlens.llm import bpe, packing
+from dispatchlens.llm import bpe, near_duplicates, packing
 from dispatchlens.sources.tables import read_table
 
 #: The vocabulary that token jobs use, in the folder that TOKENIZER_DIR names.
@@ -54,3 +54,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, vocabulary_path())
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their two-word runs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, shingle=2, percent=80)
