@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispatchlens.llm import bpe, near_duplicates, packing
+from dispatchlens.llm import bpe, near_duplicates, packing, repeated_passages
 from dispatchlens.sources.tables import read_table
 
 #: The vocabulary that token jobs use, in the folder that TOKENIZER_DIR names.
@@ -60,3 +60,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their two-word runs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, shingle=2, percent=80)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all copies of 400-byte strings that repeat in the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_passages.remove_repeats(docs, length=400, keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
