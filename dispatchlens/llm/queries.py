@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispatchlens.llm import bpe, near_duplicates, packing, repeated_passages
+from dispatchlens.llm import bpe, classifier, near_duplicates, packing, quality_rules, repeated_passages
+from dispatchlens.llm.stored import stored
 from dispatchlens.sources.tables import read_table
 
 #: The vocabulary that token jobs use, in the folder that TOKENIZER_DIR names.
@@ -74,3 +75,34 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def fold(count: int):
+    """The remainder of the CRC-32 of a document's id as text; null counts as ''."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % count
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the limits of its language and source."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = stored(quality_rules.with_counts(docs).drop("text", "n_chars"), "quality_rules")
+    return quality_rules.judge(counted).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+#: Labelled documents that classifiers are trained on, at most about.
+TRAINING_DOCUMENTS = 12_000
+
+
+def _training_documents(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", F.col(label).alias("label"))
+    return classifier.labelled_sample(docs, labels, TRAINING_DOCUMENTS)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a quality classifier trained on the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weights = classifier.train(_training_documents(spark, data_dir, docs, "quality"))
+    scored = classifier.score(docs, weights)
+    return scored.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
