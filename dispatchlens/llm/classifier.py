@@ -45,7 +45,7 @@ def ngram_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return slots.astype(np.int64), found.rows * 2
 
 
-def train(sample: DataFrame, epochs: int = 3, alpha: float = 0.3, l1: float = 0.02, l2: float = 1e-4) -> np.ndarray:
+def train(sample: DataFrame, epochs: int = 8, alpha: float = 5.0, l1: float = 0.02, l2: float = 1e-4) -> np.ndarray:
     """Weights fitted to ``sample`` (text, label, order).  The updates follow each
     other, so one task runs them; the sample's size is the caller's bound."""
 

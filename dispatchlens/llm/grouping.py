@@ -44,13 +44,13 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
 def similar_groups(items: DataFrame, confirm: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
     """Components of similar items as ``node``, ``root``; items without a link are left out.
 
-    ``items`` has one row per item: ``node`` (long) and ``buckets`` (array of
-    long).  ``confirm`` takes distinct pairs ``a``, ``b`` and returns those that
+    ``items`` has ``node`` (long) and ``buckets`` (array of long) for each item; a
+    repeated item is one node.  ``confirm`` takes distinct pairs ``a``, ``b`` and returns those that
     are similar.
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), job)
+    members = stored(members.join(sizes, "bucket").distinct(), job)
     # The item that shares most buckets is the likeliest original of its copies.
     degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
     hubs = members.join(degrees, "node").groupBy("bucket").agg(

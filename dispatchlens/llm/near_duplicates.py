@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.grouping import similar_groups
-from dispatchlens.llm.stored import stored
+from dispatchlens.llm.stored import small_side, stored
 from dispatchlens.llm.words import blocks, mix, shingles, words
 
 #: 24 bands of 4 minima: at a similarity of 0.8, 3 pairs in a million share no band.
@@ -154,8 +154,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
             likely.where(estimated_similarity("bits_a", "bits_b") >= percent / 100 - margin).select("a", "b", "n_a", "n_b"), job
         )
         asked = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        asked_keys = items.join(asked, "node").select(F.col("key").alias("asked")).distinct()
-        found = texts.join(asked_keys, F.col("key").eqNullSafe(F.col("asked")), "left_semi").select("text")
+        asked_keys = stored(items.join(asked, "node").select(F.col("key").alias("asked")).distinct(), job)
+        found = texts.join(small_side(asked_keys), F.col("key").eqNullSafe(F.col("asked")), "left_semi").select("text")
         found = found.mapInArrow(sets, "node long, shingles array<long>").join(asked, "node").dropDuplicates(["node"])
         found = stored(found, job)
         both = likely.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")

@@ -15,7 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispatchlens.llm import bpe, classifier, near_duplicates, packing, quality_rules, repeated_passages
+from dispatchlens.llm import (
+    bpe,
+    classifier,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_rules,
+    repeated_passages,
+    toxicity,
+)
 from dispatchlens.llm.stored import stored
 from dispatchlens.sources.tables import read_table
 
@@ -106,3 +117,33 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_texts(docs.withColumn("held_out", fold(7) == 2), docs.where(fold(7) != 2))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a grammar learned from the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    sample = stored(_training_documents(spark, data_dir, docs, "toxic"), "toxicity")
+    lexicon = toxicity.learn_lexicon(sample)
+    scored = toxicity.score(docs, lexicon, *toxicity.calibrate(sample, lexicon))
+    return scored.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove nearly repeated lines from all documents; digests of what is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = line_dedup.dedup_lines(docs)
+    return found.select("doc_id", "n_lines", "n_removed_lines", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
