@@ -188,9 +188,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if room < 0:
             break
         least = 1 << q
-    frequent = known.where(F.col("count") >= least).toPandas().sort_values("key")
+    frequent = known.where(F.col("count") >= least).toArrow().sort_by("key")
     shared = session.sparkContext.broadcast(
-        (collect_filters(built, cells), frequent["key"].to_numpy("int64"), frequent["count"].to_numpy("int64"))
+        (collect_filters(built, cells), frequent["key"].to_numpy(), frequent["count"].to_numpy())
     )
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*names)
