@@ -65,7 +65,7 @@ def count_ngrams(texts: DataFrame, cells: int) -> DataFrame:
                 tokens, pairs, _ = token_keys(data, offsets)
                 held += [tokens, pairs]
                 size += 2 * len(tokens)
-                if size > 6_000_000:  # sum up before the shuffle, in bounded memory
+                if size > 4_000_000:  # sum up before the shuffle, in bounded memory
                     yield totals()
                     held, size = [], 0
         if held:
@@ -201,7 +201,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
         filters, keys, counts = shared.value
         parts = []
-        for _, data, offsets in blocks(pa.array(text, pa.large_string(), from_pandas=True)):
+        slices = (pa.array(text[i : i + 500], pa.large_string(), from_pandas=True) for i in range(0, len(text), 500))
+        for _, data, offsets in (block for part in slices for block in blocks(part, 1 << 19)):
             tokens, pairs, rows = token_keys(data, offsets)
             unique, at = np.unique(tokens, return_inverse=True)
             places = np.minimum(np.searchsorted(keys, unique.view(np.int64)), max(len(keys) - 1, 0))
