@@ -33,7 +33,7 @@ def _col(c) -> Column:
 
 def strip_cr(line) -> Column:
     """Drop one carriage return before the (already removed) line break."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def ends_open_from_outside(line) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from dispatchlens.schema import DATE_FORMAT, STAMP_FORMAT
 
 # Shapes of the three formats: MM/dd/yyyy, HH:mm:ss and MM/dd/yyyy hh:mm:ss a.
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-STAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M$"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+TIME_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+STAMP_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AP]M\z"
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 

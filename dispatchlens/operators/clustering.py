@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def grid_points(raw: DataFrame) -> DataFrame:
@@ -45,8 +45,11 @@ def _means(points: DataFrame, centers) -> dict[int, tuple[float, float, int]]:
     rows = (
         assigned.groupBy(F.col("_near.j").alias("j"))
         .agg(
-            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
-            (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"),
+            # exact sums: the means don't depend on the order of merging
+            *(
+                (F.sum((F.col(c) * F.col("w")).cast("decimal(38,0)")).cast("double") / F.sum("w")).alias(f"c{c}")
+                for c in ("x", "y")
+            ),
             F.sum("w").alias("n"),
         )
         .collect()
@@ -84,6 +87,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_iter: i
         if new == centers:
             break
         centers = new
+    else:
+        raise RuntimeError(f"k-means reached no fixed point in {max_iter} steps")
     means = _means(points, centers)
     members = [int(means[j][2]) if j in means else 0 for j in range(len(centers))]
     return centers, members

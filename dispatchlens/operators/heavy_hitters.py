@@ -1,78 +1,19 @@
-"""Frequent values in one bounded-memory pass (Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters over its rows; summaries are merged
-pairwise (sum, then keep the k largest after subtracting the (k+1)-th
-count), which is the mergeable form of the algorithm.  Every value with
-frequency above N / (k + 1) survives, and each kept count undercounts by
-at most N / (k + 1).  Memory is O(k) per task and per merge whatever the
-input size or skew.
-"""
+"""Frequent values in one pass of bounded memory, by Spark's mergeable sketch."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summaries(k: int):
-    """Per-task Misra-Gries summary.  Self-contained (imports and helpers
-    inside), so executors need nothing from this package to run it."""
-
-    def per_partition(batches):
-        import pandas as pd
-
-        def reduce_to(counts: dict) -> dict:
-            if len(counts) <= k:
-                return counts
-            cut = sorted(counts.values(), reverse=True)[k]
-            return {v: c - cut for v, c in counts.items() if c - cut > 0}
-
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            # count the batch exactly, then fold into the k counters
-            for value, c in pdf["value"].value_counts(sort=False, dropna=True).items():
-                counts[value] = counts.get(value, 0) + int(c)
-            if len(counts) > 2 * k:
-                counts = reduce_to(counts)
-        counts = reduce_to(counts)
-        # the task's row count travels as one extra row with a NULL value
-        yield pd.DataFrame(
-            {"value": pd.Series(list(counts.keys()) + [None], dtype=object),
-             "count": pd.Series(list(counts.values()) + [rows], dtype="int64")}
-        )
-
-    return per_partition
-
-
-def misra_gries(values: DataFrame, k: int) -> tuple[DataFrame, int]:
-    """Summary (value, count) of a one-column DataFrame named ``value`` of
-    non-NULL values, and the number of rows, from one pass over the data.
-
-    Per-task summaries have at most k rows each.  They are merged by summing
-    counts per value and reduced once more to k counters by subtracting the
-    (k+1)-th largest merged count.
-    """
-    # at most k + 1 rows per task; checkpointed so the data is read once
-    partial = values.mapInPandas(_summaries(k), "value string, count long").checkpoint()
-    n = partial.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = partial.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.desc("count")).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("count").alias("c")
-    ).first()
-    cut = int(top["c"]) if top["m"] > k else 0
-    summary = merged.select("value", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
-    return summary, int(n)
-
-
 def heavy_hitters(values: DataFrame, support: float = 0.02, error: float = 0.0025) -> DataFrame:
-    """Values with frequency at least ``support`` of the rows, estimated
-    within ``error`` of the rows; no value below ``support - 2 * error``
-    can appear.  Returns (value, est_frequency)."""
-    k = int(1 / error)
-    summary, n = misra_gries(values, k)
-    threshold = support * n - n / (k + 1)
-    return summary.where(F.col("count") >= F.lit(threshold)).select(
-        "value", F.col("count").alias("est_frequency")
-    )
+    """Values with a frequency of at least ``support`` of the rows, estimated within
+    ``error`` of the rows.  Takes a column ``value`` without NULLs and returns
+    (value, est_frequency)."""
+    tracked = 1 << ceil(8 / error).bit_length()  # the sketch's error is below 4 / tracked
+    top = F.expr(f"approx_top_k(value, {ceil(2 / support)}, {tracked})")
+    found = values.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+    found = found.where(F.col("count") >= support * F.col("n"))
+    return found.select(F.col("item").alias("value"), F.col("count").alias("est_frequency"))

@@ -182,7 +182,7 @@ def rolling_7day_volume(raw: DataFrame) -> DataFrame:
     )
 
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def geo_grid_volume(raw: DataFrame, cell: int = 5000) -> DataFrame:

@@ -309,7 +309,7 @@ def latest_version_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitter_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incident types with at least 2% of calls, from Misra-Gries summaries."""
+    """Incident types with at least 2% of calls, from one mergeable sketch."""
     from pyspark.sql import functions as F
 
     from dispatchlens.functions.missing import is_present

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.sources.messages import message_stream
+from dispatchlens.sources.messages import message_table_stream
 from dispatchlens.sources.tables import new_run_dir
 from dispatchlens.streaming import messages as M
 from dispatchlens.streaming.sinks import run
@@ -19,7 +19,7 @@ from dispatchlens.streaming.sinks import run
 def _start(spark: SparkSession, data_dir: str, name: str):
     M.use_rocksdb_state(spark)
     run_dir = new_run_dir(spark, f"streams/{name}")
-    stream = message_stream(spark, data_dir, file_glob="feed_messages.parquet")
+    stream = message_table_stream(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet")
     return stream, f"{run_dir}/out", f"{run_dir}/checkpoint"
 
 

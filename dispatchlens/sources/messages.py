@@ -22,7 +22,7 @@ MESSAGE_COLUMNS = ["topic", "kafka_partition", "msg_offset", "msg_key", "msg_val
 
 
 def message_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Stream message files as they appear in ``folder`` (Parquet)."""
     return (
@@ -33,6 +33,16 @@ def message_stream(
     )
 
 
+def message_table_stream(spark: SparkSession, table: str) -> DataFrame:
+    """Stream a stored message table: every part file of a folder, or one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    if status.isDirectory():
+        return message_stream(spark, table, file_glob="*")
+    folder, name = table.rsplit("/", 1)
+    return message_stream(spark, folder, file_glob=name)
+
+
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:
     """Stream a Kafka topic as call messages (needs Spark's Kafka connector
     on the classpath).  Kafka's key, value, partition, offset and timestamp
