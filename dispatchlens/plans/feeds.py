@@ -15,14 +15,13 @@ from dispatchlens.operators.features import curate
 from dispatchlens.sources import feed_csv
 from dispatchlens.sources.landing import (
     declare_warehouse,
-    input_digest,
-    land_feed_lines,
     land_feed_text,
     land_records_csv,
+    path_digest,
     read_landed_csv,
 )
 from dispatchlens.sources.store import store_and_publish
-from dispatchlens.sources.tables import feed_lines, new_run_dir, work_root
+from dispatchlens.sources.tables import feed_lines, new_run_dir, table_path, work_root
 
 WAREHOUSE_DB = "dispatch"
 
@@ -92,10 +91,8 @@ def land_raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> str:
-    lines = feed_lines(spark, data_dir)
-    key = input_digest(lines)
-    zone = land_feed_lines(spark, lines, _root(spark, f"landed_lines/feed-{key}"))
-    return declare_warehouse(spark, WAREHOUSE_DB, f"incidents_landed_{key}", zone)
+    path = table_path(data_dir, "feed_lines")
+    return declare_warehouse(spark, WAREHOUSE_DB, f"incidents_landed_{path_digest(path)}", path)
 
 
 def warehouse_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +113,7 @@ def landed_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def read_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the delivered files with Spark's plain CSV reader:
     names from the header, all text, one record per line."""
-    lines = feed_lines(spark, data_dir)
-    zone = land_feed_text(spark, lines, _root(spark, f"landed_text/feed-{input_digest(lines)}"))
+    zone = land_feed_text(spark, feed_lines(spark, data_dir), new_run_dir(spark, "landed_text"))
     return spark.read.option("header", "true").csv(zone)
 
 
@@ -127,10 +123,10 @@ def incremental_curation_append(spark: SparkSession, data_dir: str) -> DataFrame
     Runs the incremental step twice over the same delivery: the second run
     finds every file done and appends nothing.
     """
-    from dispatchlens.plans.incremental import append_new_files
+    from dispatchlens.plans.incremental import append_new_files, appended_rows
 
     lines = feed_lines(spark, data_dir)
     out = f"{new_run_dir(spark, 'incremental')}/curated"
     append_new_files(spark, lines, out)
     append_new_files(spark, lines, out)
-    return spark.read.parquet(out)
+    return appended_rows(spark, out)

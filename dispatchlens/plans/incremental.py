@@ -1,28 +1,31 @@
 """Incremental curation of delivered files into an append-only table.
 
-The output table records which files are done: every accepted file's rows
-are appended in a single write, so a file is either wholly present or
-absent.  A run curates only accepted files not yet present and appends them
-in one commit; a stopped run leaves no partial file behind, and the next
-run picks up exactly the files that are missing.  Files refused for their
-header are listed by ``sources.feed_csv.rejected_files``.
+Each run writes the curated rows of new files to a batch folder of its own.
+Only when that write is complete does a manifest list the batch with its
+files, those without surviving rows and those refused for their header too.
+Readers take listed batches only, so rows of a stopped run are never seen and
+its files are curated again by the next run.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dispatchlens.operators.features import curate
 from dispatchlens.sources import feed_csv
 
+MANIFEST_SCHEMA = "file_name STRING, accepted BOOLEAN, batch STRING"
+
 
-def done_files(spark: SparkSession, out: str) -> DataFrame | None:
-    """Files already appended to ``out`` (None before the first append)."""
-    try:
-        return spark.read.parquet(out).select("file_name").distinct()
-    except AnalysisException:
-        return None
+def manifest(spark: SparkSession, out: str) -> DataFrame:
+    """Finished files of the table at ``out``: file_name, accepted (false if
+    refused for its header) and the batch that holds its rows."""
+    path = f"{out}/manifest"
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
 def curate_feed_files(lines: DataFrame) -> DataFrame:
@@ -30,9 +33,23 @@ def curate_feed_files(lines: DataFrame) -> DataFrame:
     return curate(feed_csv.read_accepted_records(lines), keep=["file_name"])
 
 
+def appended_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The curated rows of all finished batches."""
+    batches = [r.batch for r in manifest(spark, out).select("batch").distinct().collect()]
+    if not batches:
+        raise ValueError(f"no finished batch at {out}")
+    return spark.read.parquet(*(f"{out}/rows/{b}" for b in sorted(batches)))
+
+
 def append_new_files(spark: SparkSession, lines: DataFrame, out: str) -> None:
-    """Curate the accepted files not yet in ``out`` and append them at once."""
-    done = done_files(spark, out)
-    if done is not None:
-        lines = lines.join(done, "file_name", "left_anti")
-    curate_feed_files(lines).write.mode("append").parquet(out)
+    """Curate the files of ``lines`` that are not finished yet as one batch."""
+    new = lines.join(manifest(spark, out), "file_name", "left_anti")
+    if new.isEmpty():
+        return
+    batch = uuid.uuid4().hex
+    curate_feed_files(new).write.parquet(f"{out}/rows/{batch}")
+    checked = feed_csv.header_check(new).select("file_name", "matches_expected")
+    files = new.select("file_name").distinct().join(checked, "file_name", "left")
+    files = files.select("file_name", F.coalesce("matches_expected", F.lit(False)).alias("accepted"), F.lit(batch).alias("batch"))
+    # One file, so the whole batch is listed at once or not at all.
+    files.coalesce(1).write.mode("append").parquet(f"{out}/manifest")

@@ -287,25 +287,24 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_version_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current version per event id, merged into the stored table of
-    current versions for this extract (newer versions replace older ones,
-    new ids are inserted); a rerun over the same extract changes nothing."""
+    """One current version per event id of the extract.
+
+    The versions are also merged into the stored table of current versions for
+    this source (newer versions replace older ones, new ids are inserted), which
+    keeps ids of earlier extracts too."""
     from dispatchlens.operators.dedup import latest_version_per_event as build
     from dispatchlens.operators.dedup import merge_latest
-    from dispatchlens.sources.landing import input_digest
+    from dispatchlens.sources.landing import path_digest
     from dispatchlens.sources.store import store_and_publish
-    from dispatchlens.sources.tables import work_root
-
-    raw = _raw(spark, data_dir)
-    key = input_digest(raw)
-    table = f"dispatch.incidents_current_{key}"
-    if spark.catalog.tableExists(table):
-        current = merge_latest(spark.table(table), raw)
-    else:
-        current = build(raw)
-    return store_and_publish(
-        spark, current, f"{work_root(spark)}/dispatchlens/current_versions/{key}", table
-    )
+    from dispatchlens.sources.tables import table_path, work_root
+
+    key = path_digest(table_path(data_dir, "incidents_raw"))
+    root, table = f"{work_root(spark)}/dispatchlens/current_versions/{key}", f"dispatch.incidents_current_{key}"
+    if not spark.catalog.tableExists(table):
+        return store_and_publish(spark, build(_raw(spark, data_dir)), root, table)
+    current = store_and_publish(spark, build(_raw(spark, data_dir)), f"{root}/extracts")
+    store_and_publish(spark, merge_latest(spark.table(table), current), root, table)
+    return current
 
 
 def approx_heavy_hitter_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,7 @@ def stream_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def file_stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land delivered files in a watched folder and curate each as it
     appears, as a stream; returns the curated rows with file_name."""
+    from dispatchlens.plans.incremental import appended_rows
     from dispatchlens.sources.landing import land_feed_text
     from dispatchlens.sources.tables import feed_lines
     from dispatchlens.streaming.files import file_curation_job
@@ -98,4 +99,4 @@ def file_stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = land_feed_text(spark, feed_lines(spark, data_dir), f"{run_dir}/landing")
     out = f"{run_dir}/curated"
     run(file_curation_job(spark, folder, out, f"{run_dir}/checkpoint"))
-    return spark.read.parquet(out)
+    return appended_rows(spark, out)

@@ -2,9 +2,8 @@
 
 * ``land_records_csv`` writes parsed records as CSV files with a header,
   keeping outer spaces, and refuses a zone folder that already exists.
-* ``land_feed_lines`` keeps an exact, splittable Parquet copy of the
-  delivered lines; ``declare_warehouse`` puts an external table over it and a
-  view that binds the lines to 18 text columns by position.
+* ``declare_warehouse`` puts an external table over the delivered lines where
+  they lie, and a view that binds them to 18 text columns by position.
 * ``land_feed_text`` writes each delivered file back as a text file of its
   own lines (one folder per file), for plain CSV reads and file streams.
 """
@@ -13,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +37,9 @@ CSV_READ_OPTIONS = {
 }
 
 
-def input_digest(df: DataFrame) -> str:
-    """A short key naming the files a DataFrame reads."""
-    return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode()).hexdigest()[:16]
-
-
-def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    try:
-        spark.read.format(fmt).load(path).schema
-        return True
-    except AnalysisException:
-        return False
+def path_digest(path: str) -> str:
+    """A short key for a path, to name catalog tables by."""
+    return hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
 def land_records_csv(
@@ -92,13 +82,8 @@ def landed_zone_inventory(spark: SparkSession, zone: str) -> DataFrame:
     )
 
 
-def land_feed_lines(spark: SparkSession, lines: DataFrame, zone: str) -> str:
-    """Keep an exact Parquet copy of the delivered lines in the zone; a zone
-    that already holds a landing is reused and nothing is moved."""
-    if not path_exists(spark, zone):
-        refuse_if_input(lines, zone)
-        lines.select("file_name", "line_no", "line").write.mode("errorifexists").parquet(zone)
-    return zone
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _positional_select(columns=RAW_COLUMNS) -> str:
@@ -108,16 +93,18 @@ def _positional_select(columns=RAW_COLUMNS) -> str:
     return f"SELECT\n  {cols}"
 
 
-def declare_warehouse(spark: SparkSession, db: str, name: str, zone: str) -> str:
-    """Create the database, an external table of delivered lines over the
-    zone and a view binding them by position to the 18 text columns (line 1
+def declare_warehouse(spark: SparkSession, db: str, name: str, path: str) -> str:
+    """Create the database, an external table over the stored lines at
+    ``path`` and a view binding them by position to the 18 text columns (line 1
     of each file and empty lines skipped, quotes ignored, '\\N' NULL).
-    Every statement is IF NOT EXISTS, so a rerun changes nothing."""
+    Every statement is IF NOT EXISTS, so a rerun changes nothing; files that
+    were replaced since are listed anew."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {db}.{name}_lines "
-        f"(file_name STRING, line_no BIGINT, line STRING) USING parquet LOCATION '{zone}'"
+        f"(file_name STRING, line_no BIGINT, line STRING) USING parquet LOCATION {_literal(path)}"
     )
+    spark.sql(f"REFRESH TABLE {db}.{name}_lines")
     spark.sql(
         f"CREATE VIEW IF NOT EXISTS {db}.{name} AS {_positional_select()} "
         f"FROM {db}.{name}_lines WHERE line_no > 1 AND line <> ''"
@@ -127,15 +114,14 @@ def declare_warehouse(spark: SparkSession, db: str, name: str, zone: str) -> str
 
 def land_feed_text(spark: SparkSession, lines: DataFrame, zone: str) -> str:
     """Write every delivered file back as text, one folder per file, lines
-    in order.  A zone that already exists is reused."""
-    if not path_exists(spark, zone, "text"):
-        refuse_if_input(lines, zone)
-        (
-            lines.repartition("file_name")
-            .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", F.col("line").alias("value"))
-            .write.mode("errorifexists")
-            .partitionBy("file_name")
-            .text(zone)
-        )
+    in order.  A zone that already exists is refused."""
+    refuse_if_input(lines, zone)
+    (
+        lines.repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", F.col("line").alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("file_name")
+        .text(zone)
+    )
     return zone

@@ -17,11 +17,15 @@ from dispatchlens.schema import RAW_SCHEMA
 FEED_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; with a schema, no footer is read
     to infer one."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def incidents_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Files are written to the landing folder as text, one folder per delivered
 file (``file_name=<name>/``).  A file stream reads each new file whole; each
 micro-batch turns the files back into numbered lines and curates them with
-the batch reader of delivered files.  The output table records which files
-are done: a batch appends only files not yet present, in one write, so a
-batch retried after a failure adds nothing twice.
+the batch reader of delivered files.  The output's manifest records which files
+are done, so a batch retried after a failure adds nothing twice and loses
+nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.plans.incremental import curate_feed_files, done_files
+from dispatchlens.plans.incremental import append_new_files
 
 
 def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
@@ -42,11 +42,7 @@ def files_to_lines(files: DataFrame) -> DataFrame:
 
 def curate_new_files(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = files_to_lines(batch)
-        done = done_files(spark, out)
-        if done is not None:
-            lines = lines.join(done, "file_name", "left_anti")
-        curate_feed_files(lines).write.mode("append").parquet(out)
+        append_new_files(spark, files_to_lines(batch), out)
 
     return handle
 

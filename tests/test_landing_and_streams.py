@@ -147,7 +147,7 @@ def test_landed_zone_inventory(spark, data_root):
 
 
 def test_file_curation_resumes_without_repeats(spark, data_root):
-    from dispatchlens.plans.incremental import append_new_files, curate_feed_files
+    from dispatchlens.plans.incremental import append_new_files, appended_rows, curate_feed_files
     from dispatchlens.sources.landing import land_feed_text
     from dispatchlens.streaming.files import file_curation_job
 
@@ -160,7 +160,7 @@ def test_file_curation_resumes_without_repeats(spark, data_root):
     append_new_files(spark, first, out + "/incremental")
     append_new_files(spark, lines, out + "/incremental")
     append_new_files(spark, lines, out + "/incremental")
-    assert _rows(spark.read.parquet(out + "/incremental")) == want
+    assert _rows(appended_rows(spark, out + "/incremental")) == want
 
     watched = out + "/landing"
     land_feed_text(spark, first, watched)
@@ -177,4 +177,4 @@ def test_file_curation_resumes_without_repeats(spark, data_root):
     )
     run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
     run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
-    assert _rows(spark.read.parquet(out + "/stream")) == want
+    assert _rows(appended_rows(spark, out + "/stream")) == want
