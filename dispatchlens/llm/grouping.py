@@ -3,19 +3,31 @@
 Items that share a bucket may be similar.  Comparing all pairs of a bucket
 would grow with the square of its size, so items are first compared with the
 bucket's hubs only, which joins almost all of a true group.  What is left are
-pairs in one bucket whose items still lie in different groups; these are all
-compared.  A pair within one group can't change the groups, so nothing is
-lost by leaving it out.
+items that share a bucket but lie in different groups.  Two similar sets can't
+both keep their rarest values to themselves, so of these items only pairs that share one
+of their rarest values are compared.  No similar pair is lost by that, and
+documents that merely share a common passage are never paired.  A pair within one
+group can't change the groups and is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.stored import stored
+from dispatchlens.llm.words import mix
+
+#: Counters for how common values are.  Values that share one only make the search slower.
+COUNTERS = 1 << 20
+
+
+def _counter(values: np.ndarray) -> np.ndarray:
+    return (mix(values.view(np.uint64)) % np.uint64(COUNTERS)).astype(np.int64)
 
 
 def connected_components(links: DataFrame, job: str) -> DataFrame:
@@ -41,12 +53,74 @@ def connected_components(links: DataFrame, job: str) -> DataFrame:
         now = stored(small.union(least).distinct(), job)
 
 
-def similar_groups(items: DataFrame, confirm: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+def rarest_values(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest values of each set, as many as a similar set can't all lack.
+
+    ``sets`` has ``node`` and ``members`` (distinct longs).  Returns ``node``, the set's
+    size ``n``, ``value`` and its place ``at`` (from 0) in the set's order, rarest first.
+    All sets follow one order, so sets whose intersection is at least ``percent``
+    hundredths of their union share a value here.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(_counter(batch.column("members").flatten().to_numpy()), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = sets.select("members").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    # At most COUNTERS rows, kept as one byte each.
+    common = np.zeros(COUNTERS, np.uint8)
+    common[counted["counter"].to_numpy()] = 4 * np.log2(counted["n"].to_numpy())
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, members in zip(batch.column("node").to_pylist(), batch.column("members")):
+                values = members.values.to_numpy()
+                n = len(values)
+                first = n - -(-percent * n // 100) + 1
+                values = values[np.lexsort((values, common[_counter(values)]))[:first]]
+                columns = [np.full(len(values), node), np.full(len(values), n), values, np.arange(len(values))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "n", "value", "at"])
+
+    return sets.select("node", "members").mapInArrow(rarest, "node long, n long, value long, at long")
+
+
+def pairs_between_groups(sets: DataFrame, groups: DataFrame, percent: int, job: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that may be similar: all that are, and few others."""
+    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
+    placed = rarest_values(sets, percent).join(groups.join(sizes, "root"), "node", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node")).withColumn("size", F.coalesce("size", F.lit(1)))
+    placed = stored(placed, job)
+    # The largest group at a value is compared with the others, not with itself.
+    mixed = placed.groupBy("value").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("size", "root"))["root"].alias("main")
+    )
+    placed = stored(placed.join(mixed.where("low < high").select("value", "main"), "value").drop("size"), job)
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "at")]
+    left = placed.where("root <> main").select("value", "main", *side("a"))
+    both = left.join(placed.select("value", *side("b")), "value")
+    both = both.where("root_a <> root_b and (root_b = main or root_a < root_b)")
+    # At the first value that two sets share, what follows in each bounds their intersection.
+    both = both.where(f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b)")
+    return both.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def similar_groups(
+    items: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    job: str,
+) -> DataFrame:
     """Components of similar items as ``node``, ``root``; items without a link are left out.
 
     ``items`` has ``node`` (long) and ``buckets`` (array of long) for each item; a
     repeated item is one node.  ``confirm`` takes distinct pairs ``a``, ``b`` and returns those that
-    are similar.
+    are similar: whose sets share at least ``percent`` hundredths of their union.
+    ``sets`` takes a stored table of distinct ``node`` and returns their sets as
+    ``node``, ``members`` (array of distinct longs).
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -63,10 +137,7 @@ def similar_groups(items: DataFrame, confirm: Callable[[DataFrame], DataFrame],
 
     placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = stored(placed.join(mixed.select("bucket"), "bucket"), job)
-    left = placed.select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    right = placed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = left.join(right, "bucket").where("root_a < root_b")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = stored(confirm(rest), job)
+    apart = stored(placed.join(mixed.select("bucket"), "bucket").select("node").distinct(), job)
+    rest = pairs_between_groups(stored(sets(apart), job), groups, percent, job)
+    more = stored(confirm(rest.join(pairs, ["a", "b"], "left_anti")), job)
     return connected_components(links.union(more), job) if more.take(1) else groups

@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     )
     margin = 5 * sqrt(percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) * (1 << BITS) / ((1 << BITS) - 1)
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = list(shingle_sets(batch.column("text"), shingle))
             yield pa.RecordBatch.from_arrays(
@@ -136,9 +136,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
                     pa.array([node_of(v) for v in values], pa.int64()),
                     pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())),
                 ],
-                ["node", "shingles"],
+                ["node", "members"],
             )
 
+    def sets(nodes: DataFrame) -> DataFrame:
+        asked = stored(items.join(nodes, "node").select(F.col("key").alias("asked")).distinct(), job)
+        found = texts.join(small_side(asked), F.col("key").eqNullSafe(F.col("asked")), "left_semi").select("text")
+        return found.mapInArrow(hashed, "node long, members array<long>").join(nodes, "node").dropDuplicates(["node"])
+
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
@@ -153,17 +158,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
         likely = stored(
             likely.where(estimated_similarity("bits_a", "bits_b") >= percent / 100 - margin).select("a", "b", "n_a", "n_b"), job
         )
-        asked = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        asked_keys = stored(items.join(asked, "node").select(F.col("key").alias("asked")).distinct(), job)
-        found = texts.join(small_side(asked_keys), F.col("key").eqNullSafe(F.col("asked")), "left_semi").select("text")
-        found = found.mapInArrow(sets, "node long, shingles array<long>").join(asked, "node").dropDuplicates(["node"])
-        found = stored(found, job)
-        both = likely.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-        both = both.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+        found = stored(sets(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()), job)
+        both = likely.join(found.select(F.col("node").alias("a"), F.col("members").alias("set_a")), "a")
+        both = both.join(found.select(F.col("node").alias("b"), F.col("members").alias("set_b")), "b")
         both = both.withColumn("common", common("set_a", "set_b"))
         return both.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
 
-    groups = similar_groups(items.select("node", "buckets"), confirm, job)
+    groups = similar_groups(items.select("node", "buckets"), confirm, sets, percent, job)
     named = items.select("node", "key").join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("key").alias("component_id"))
     named = named.join(names, "root").select("node", "component_id")
