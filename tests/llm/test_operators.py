@@ -15,6 +15,7 @@ import corpus_pipeline
 from dispatchlens.llm import (
     bpe,
     classifier,
+    grouping,
     language_model,
     line_dedup,
     near_duplicates,
@@ -109,6 +110,26 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pairs_between_groups_hold_every_similar_pair(spark):
+    rng = random.Random(3)
+    passage = set(range(60))  # shared by all sets, as a license text is
+    sets = [passage | {rng.randrange(1000, 10**9) for _ in range(rng.randint(20, 40))} for _ in range(40)]
+    for s in sets[:20]:  # variants, some just below the limit; the last ones have lost values only
+        sets.append(set(rng.sample(sorted(s), len(s) - rng.randint(0, 12))) | {rng.randrange(10**9) for _ in range(rng.randint(0, 9))})
+        sets.append(set(rng.sample(sorted(s), len(s) - rng.randint(0, 24))))
+    similar = {
+        (a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    }
+    roots = {0: 0, 40: 0, 1: 1, 42: 1, 43: 1}
+    root = lambda node: roots.get(node, node)
+    groups = spark.createDataFrame(list(roots.items()), "node long, root long")
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node long, members array<long>")
+    found = {tuple(r) for r in grouping.pairs_between_groups(rows, groups, 80, "test").collect()}
+    assert found >= {(a, b) for a, b in similar if root(a) != root(b)}
+    assert all(root(a) != root(b) for a, b in found)
+    assert not any(b < 40 for _, b in found)  # a shared passage alone makes no pair
+
+
 @pytest.mark.parametrize("sorted_records", [1000, 0])
 def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch, sorted_records):
     monkeypatch.setattr(repeated_passages, "SORTED_RECORDS", sorted_records)
