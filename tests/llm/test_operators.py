@@ -224,6 +224,15 @@ def test_pipeline_stages_take_odd_tables(spark, docs, empty, data_root):
     assert [r.doc_id for r in kept] == [1]
 
 
+def test_short_lines_keep_a_document_that_lost_a_long_one(spark):
+    # Made-up texts.
+    notice = prose(10, 12)
+    rows = [(1, notice), (2, f"{notice}\nA poem\nof short lines"), (3, f"{notice}\n{{\n}}")]
+    table = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.remove_repeated_lines(spark, table.coalesce(1), "").collect()
+    assert ordered((r.doc_id, r.text) for r in kept) == [(1, notice), (2, "A poem\nof short lines")]
+
+
 def test_pipeline_runs_end_to_end(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 0
