@@ -161,11 +161,26 @@ def test_line_dedup_keeps_the_first_of_similar_lines(spark, empty):
     rows = [(1, f"{line}\nshort\n{prose(9, 40)}"), (2, f"{line} end\nshort"), (3, None), (4, "")]
     found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed_lines) for r in found} == {
-        1: (rows[0][1], 3, 0), 2: ("short", 2, 1), 3: (None, 0, 0), 4: ("", 1, 0),
-    }
+        1: (rows[0][1], 3, 0),
+        2: ("", 2, 2),
+        3: (None, 0, 0),
+        4: ("", 1, 0),
+    }
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_removes_short_copies_and_keeps_brackets(spark):
+    # Made-up texts.
+    first = "All rights reserved.\n{\n\nEnd.\n版权所有\n}"
+    rows = [(1, first), (2, f"Own.\n{first}\n保留所有权利"), (3, "  End. \n\u3000\n});\nEnd")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in found} == {
+        1: (first, 0),
+        2: ("Own.\n{\n\n}\n保留所有权利", 3),
+        3: ("\u3000\n});\nEnd", 1),
+    }
+
+
 def test_language_model_counts_are_exact(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)  # the others take the join
     tokens = [(t or "").split() + [""] for _, t in texts]
