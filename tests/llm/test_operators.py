@@ -181,6 +181,13 @@ def test_line_dedup_removes_short_copies_and_keeps_brackets(spark):
     }
 
 
+def test_lines_at_the_limit_of_similarity_share_a_band():
+    lines = np.random.default_rng(4).integers(97, 123, (4000, 107), dtype=np.uint8)
+    # The first 87 bytes have 80 of a line's 100 runs.
+    whole, part = (line_dedup.line_bands(x.ravel(), np.arange(0, x.size + 1, x.shape[1])) for x in (lines, lines[:, :87]))
+    assert (whole == part).any(axis=1).all()
+
+
 def test_language_model_counts_are_exact(docs, texts, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)  # the others take the join
     tokens = [(t or "").split() + [""] for _, t in texts]
