@@ -4,12 +4,14 @@ Counts of words and word pairs are rounded down to powers of two.  An n-gram
 of level q is entered in the filters of the levels 1 to q, so its count is
 found by asking for one level after the other until the answer is no.  The
 filters take about ten bits for each entry and hold no words, which lets every
-worker have a copy.  Word and pair counts are mixed to a smoothed probability.
+worker have a copy.  Where they are too large for that, the pairs are dealt over several
+passes.  Word and pair counts are mixed to a smoothed probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,7 @@ LEVELS = 48
 END = np.uint64(0x5851F42D4C957F2C)
 #: Share of the pair estimate in a probability.
 PAIR_SHARE = 0.3
-#: Most bytes of filters that are sent to each worker.
+#: Bytes of filters that are sent to each worker at a time.
 FILTER_BYTES = 1 << 30
 #: Words whose exact counts are sent to each worker, at most; others are joined.
 FREQUENT_WORDS = 1_000_000
@@ -119,21 +121,29 @@ def build_filters(counts: DataFrame) -> DataFrame:
 
 
 class Filters(NamedTuple):
-    """All filters in one array.  ``start`` and ``size`` give the first byte and the
-    number of bits of each, by kind, level and cell."""
+    """The filters of all words, and of the pairs of some cells, in one array.  ``start`` and
+    ``size`` give the first byte and the number of bits of each, by kind, level and cell."""
 
     data: np.ndarray
     start: np.ndarray
     size: np.ndarray
-    #: The first level that pairs are asked for.
-    least: int
+    #: The cells whose pairs are here.
+    held: range
+
+    def cells(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(8)) % np.uint64(self.start.shape[2])).astype(np.int64)
+
+    def has_pairs(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the filters can tell the counts of these pairs."""
+        cells = self.cells(keys)
+        return (cells >= self.held.start) & (cells < self.held.stop)
 
     def counts(self, keys: np.ndarray, pairs: bool) -> np.ndarray:
         """Estimated counts of keys; 0 where a key was not seen."""
-        level = np.full(len(keys), self.least - 1 if pairs else 0)
-        cells = ((keys >> np.uint64(8)) % np.uint64(self.start.shape[2])).astype(np.int64)
+        level = np.zeros(len(keys), np.int64)
+        cells = self.cells(keys)
         left = np.arange(len(keys))
-        for q in range(int(level[0]) + 1 if len(keys) else LEVELS, LEVELS):
+        for q in range(1, LEVELS):
             start, size = self.start[int(pairs), q][cells[left]], self.size[int(pairs), q][cells[left]]
             found = size > 0
             for at in _probes(keys[left], q, size.astype(np.uint64)):
@@ -143,27 +153,37 @@ class Filters(NamedTuple):
             if not len(left):
                 break
             level[left] = q
-        seen = level >= (self.least if pairs else 1)
         # The middle of a level's range, on a log scale; level 1 is exact.
-        return np.where(seen, np.where(level == 1, 1.0, 2.0 ** (level - 0.5)), 0.0)
-
-
-def collect_filters(built: DataFrame, cells: int) -> Filters:
-    """Bring the filters together, leaving out the lowest levels of pairs (pairs seen
-    once, then below 4 times ...) as far as FILTER_BYTES asks for it."""
-    filters = built.where("bits is not null")
-    by_level = filters.groupBy("pairs", "level").agg(F.sum(F.length("bits")).alias("bytes")).collect()
-    size = lambda least: sum(r["bytes"] for r in by_level if not r["pairs"] or r["level"] >= least)
-    least = next((q for q in range(1, LEVELS) if size(q) <= FILTER_BYTES), LEVELS)
-    data = np.zeros(size(least) + 1, np.uint8)
+        return np.where(level > 0, np.where(level == 1, 1.0, 2.0 ** (level - 0.5)), 0.0)
+
+
+def parts_of_cells(built: DataFrame, cells: int) -> list[range]:
+    """Cut the cells into runs whose filters of pairs fit into FILTER_BYTES beside those of all words."""
+    sizes = np.zeros((2, cells), np.int64)
+    filters = built.where("bits is not null").groupBy("pairs", "cell").agg(F.sum(F.length("bits")).alias("bytes"))
+    for row in filters.collect():
+        sizes[int(row["pairs"]), row["cell"]] = row["bytes"]
+    room = max(FILTER_BYTES - int(sizes[0].sum()), FILTER_BYTES // 2)
+    parts, at = [], 0
+    while at < cells:
+        after = at + max(int(np.searchsorted(np.cumsum(sizes[1, at:]), room, side="right")), 1)
+        parts.append(range(at, after))
+        at = after
+    return parts
+
+
+def collect_filters(built: DataFrame, cells: int, held: range) -> Filters:
+    """Bring together the filters of all words and of the pairs in the cells ``held``."""
+    filters = built.where(f"bits is not null and (not pairs or cell >= {held.start} and cell < {held.stop})")
+    data = np.zeros((filters.agg(F.sum(F.length("bits"))).first()[0] or 0) + 1, np.uint8)
     start, bits, used = np.zeros((2, LEVELS, cells), np.int64), np.zeros((2, LEVELS, cells), np.int64), 0
-    for row in filters.where(f"not pairs or level >= {least}").select("pairs", "level", "cell", "bits").toLocalIterator():
+    for row in filters.select("pairs", "level", "cell", "bits").toLocalIterator():
         part = np.frombuffer(row["bits"], np.uint8)
         at = int(row["pairs"]), row["level"], row["cell"]
         start[at], bits[at] = used, 8 * len(part)
         data[used : used + len(part)] = part
         used += len(part)
-    return Filters(data, start, bits, least)
+    return Filters(data, start, bits, held)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -189,13 +209,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             break
         least = 1 << q
     frequent = known.where(F.col("count") >= least).toArrow().sort_by("key")
-    shared = session.sparkContext.broadcast(
-        (collect_filters(built, cells), frequent["key"].to_numpy(), frequent["count"].to_numpy())
-    )
+    frequent = frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    first, *others = parts_of_cells(built, cells)
+    shared = session.sparkContext.broadcast((collect_filters(built, cells, first), *frequent))
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*names)
 
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double, rare array<long>")
     def evaluate(text):
         import pandas as pd
 
@@ -211,12 +230,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             word = np.where(exact > 0, exact, word)[at]
             exact = exact[at]
             unique, at = np.unique(pairs, return_inverse=True)
-            pair = filters.counts(unique, True)[at]
+            pair, here = filters.counts(unique, True)[at], filters.has_pairs(unique)[at]
             before = np.concatenate(([0.0], word[:-1]))
             before[rows[:-1]] = word[rows[1:] - 1]  # the first word follows an end
             alone = np.where(word > 0, word, distinct) / max(total + distinct, 1)
             mixed = PAIR_SHARE * np.minimum(pair / np.maximum(before, 1), 1) + (1 - PAIR_SHARE) * alone
             score = np.log10(np.where(before > 0, mixed, alone)) if distinct else np.zeros(len(word))
+            score = np.where(here, score, 0)  # the other pairs' scores come from other passes
             base = np.where(exact > 0, np.log10((exact + 1) / (total + distinct + 1)), 0)
             sums = [np.add.reduceat(v, rows[:-1]) for v in (exact > 0, base, score)]
             cut = np.concatenate(([0], np.cumsum(exact == 0)))[rows]
@@ -234,9 +254,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             )
         return pd.concat(parts, ignore_index=True)
 
-    scored = stored(docs.withColumn("\0model", evaluate("text")).drop("text"), job)
+    def evaluated():
+        """The model's column with the filters that are shared now."""
+        kind = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+        return F.pandas_udf(evaluate, kind)("text")
+
+    scored = docs.withColumn("\0model", evaluated())
+    scored = stored(scored if others else scored.drop("text"), job).withColumn("\0row", F.monotonically_increasing_id())
+    more = []
+    for held in others:
+        shared.unpersist()
+        shared = session.sparkContext.broadcast((collect_filters(built, cells, held), *frequent))
+        more.append(stored(scored.select("\0row", evaluated()["score"].alias("score")), job))
+    if more:
+        more = reduce(DataFrame.union, more).groupBy("\0row").agg(F.sum("score").alias("\0more"))
+        scored = scored.join(stored(more, job), "\0row")
+    else:
+        scored = scored.withColumn("\0more", F.lit(0.0))
     # Words without an exact count in the table of frequent ones get it from a join.
-    scored = scored.withColumn("\0row", F.monotonically_increasing_id())
     rare = scored.select("\0row", F.explode("`\0model`.rare").alias("key")).join(known, "key", "left")
     chance = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = rare.groupBy("\0row").agg(F.count("count").alias("\0known"), F.sum(chance).alias("\0base"))
@@ -246,5 +281,5 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("`\0model`.n_known") + F.coalesce("\0known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("`\0model`.base_score") + F.coalesce("\0base", F.lit(0.0))).alias("base_score"),
-        "`\0model`.score",
+        (F.col("`\0model`.score") + F.col("\0more")).alias("score"),
     )

@@ -200,6 +200,13 @@ def test_language_model_counts_are_exact(docs, texts, monkeypatch):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_scores_are_the_same_if_filters_take_several_passes(docs, monkeypatch):
+    score = lambda: ordered((r.doc_id, round(r.score, 6)) for r in language_model.score_texts(docs, docs).collect())
+    whole = score()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 30_000)
+    assert score() == whole
+
+
 def test_classifier_and_grammar_on_held_out_texts(spark):
     # Made-up texts: bad ones hold symbols, toxic ones an insult that exists in no language.
     def row(i):
