@@ -286,7 +286,7 @@ def map_token_ids(docs: DataFrame, vocabulary_path: str, per_text, fields: T.Str
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(content.value)
         for batch in batches:
-            texts = batch.column(len(kept))
+            texts, carried = batch.column(len(kept)), batch.select(range(len(kept)))
             for at in range(0, len(texts), 1000):
                 rows, values = [], [[] for _ in types]
                 part = [text or "" for text in texts.slice(at, 1000).to_pylist()]
@@ -297,7 +297,7 @@ def map_token_ids(docs: DataFrame, vocabulary_path: str, per_text, fields: T.Str
                         rows.append(at + i)
                         for column, value in zip(values, row, strict=True):
                             column.append(value)
-                same = batch.take(pa.array(rows, pa.int64())).columns[: len(kept)]
+                same = carried.take(pa.array(rows, pa.int64())).columns
                 yield pa.RecordBatch.from_arrays(
                     [*same, *(pa.array(v, t) for v, t in zip(values, types, strict=True))], schema.names
                 )

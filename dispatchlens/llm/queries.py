@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 from dispatchlens.llm import (
     bpe,
     classifier,
+    collocations,
     language_model,
     line_dedup,
+    main_text,
+    merkle,
     near_duplicates,
     neighbours,
     packing,
@@ -147,3 +150,40 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = line_dedup.dedup_lines(docs)
     return found.select("doc_id", "n_lines", "n_removed_lines", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def _ascii_lower(text: str):
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents in a Merkle manifest and check a copy against it whose
+    every third text has lost its capital letters."""
+    docs = read_table(spark, data_dir, "documents")
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    text = F.when(fold(3) == 0, _ascii_lower("text")).otherwise(F.col("text"))
+    claimed = merkle.digest_of(*(text if c == "text" else F.col(c) for c in values))
+    manifest = merkle.build_manifest(docs, values, section="lang", key="doc_id", carried=claimed)
+    root = F.lit(manifest.root())
+    proved = merkle.prove_rows(manifest).withColumn("folded_root", merkle.fold(F.col("carried"), F.col("steps")))
+    return proved.select(
+        F.col("key").alias("doc_id"),
+        "leaf",
+        "subroot",
+        root.cast("string").alias("root"),
+        merkle.proof_digest(F.col("steps")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == root).alias("verified"),
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.best_phrases(collocations.frequent_phrases(docs))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and the like."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages)

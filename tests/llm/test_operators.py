@@ -265,3 +265,13 @@ def test_short_lines_keep_a_document_that_lost_a_long_one(spark):
 def test_pipeline_runs_end_to_end(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.count() > 0
+
+
+def test_a_text_of_ten_megabytes_is_packed(spark):
+    text = prose(12, 200) + "\n"
+    text *= 10_000_000 // len(text) + 1
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, vocabulary_path()).where("doc_id = 1").orderBy("piece").collect()
+    ids = len(Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids) + 1
+    assert [p.start for p in pieces] == [0, *(p.start + p.length for p in pieces[:-1])]
+    assert sum(p.length for p in pieces) == ids and len(pieces) == -(-ids // 2048)
