@@ -31,9 +31,11 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Share of the documents in the sample.
 SAMPLE = 0.2
-#: log2 of a filter's bits: 16 MB whatever the number of phrases.  A crowded filter
+#: log2 of a filter's bits: 8 MB whatever the number of phrases.  A crowded filter
 #: lets more phrases through to be counted, which costs time and changes no count.
-FILTER_BITS = 27
+FILTER_BITS = 26
+#: 64-bit words of a filter that are put together before they reach the driver.
+PAGE = 1024
 #: Bytes of text that a task looks at together.
 TOGETHER = 1 << 23
 
@@ -62,9 +64,16 @@ def filter_of(phrases: DataFrame) -> np.ndarray:
             word, bit = (slots >> np.uint64(6)).astype(np.int64), np.uint64(1) << (slots & np.uint64(63))
             yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(bit.view(np.int64))], ["word", "bit"])
 
-    found = phrases.select("phrase").mapInArrow(bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    def page(group: pa.Table) -> pa.Table:
+        number, own = group["word"][0].as_py() // PAGE, np.zeros(PAGE, np.int64)
+        own[group["word"].to_numpy() % PAGE] = group["bits"].to_numpy()
+        return pa.table({"page": pa.array([number], pa.int64()), "bytes": pa.array([own.tobytes()], pa.binary())})
+
+    found = phrases.select("phrase").mapInArrow(bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    pages = found.groupBy(F.expr(f"word div {PAGE}")).applyInArrow(page, "page long, bytes binary")
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[found["word"].to_numpy("int64")] = found["bits"].to_numpy("int64").view(np.uint64)
+    for row in pages.collect():
+        table[row.page * PAGE : (row.page + 1) * PAGE] = np.frombuffer(row.bytes, np.uint64)
     return table
 
 
