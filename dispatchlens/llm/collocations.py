@@ -37,7 +37,7 @@ FILTER_BITS = 26
 #: 64-bit words of a filter that are put together before they reach the driver.
 PAGE = 1024
 #: Bytes of text that a task looks at together.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 21
 
 _BREAK, _OUTSIDE = separators(BREAKS), separators(BREAKS + BLANKS)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -149,15 +149,15 @@ def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray]) -> D
             for lang in langs.unique():
                 for _, data, offsets in blocks(batch.column(1).filter(pc.equal(langs, lang)), TOGETHER):
                     for size, (texts, counts) in enumerate(count_block(data, offsets, longest, known), 1):
-                        columns = [pa.repeat(lang, len(texts)), pa.repeat(pa.scalar(size, pa.int32()), len(texts)), texts.cast(pa.string()), pa.array(counts, pa.int64())]
+                        columns = [pa.repeat(lang, len(texts)), texts.cast(pa.string()), pa.array(counts, pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, names)
                         if size == 1 and len(known) < 2:
-                            total = [pa.array([lang.as_py()]), pa.array([0], pa.int32()), pa.array([""]), pa.array([int(counts.sum())])]
-                            yield pa.RecordBatch.from_arrays(total, names)
+                            yield pa.RecordBatch.from_pylist([{"lang": lang.as_py(), "phrase": "", "count": int(counts.sum())}])
 
-    names = ["lang", "size", "phrase", "count"]
-    parts = docs.mapInArrow(run, "lang string, size int, phrase string, count long")
-    return parts.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+    names = ["lang", "phrase", "count"]
+    parts = docs.mapInArrow(run, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return parts.select("lang", size.alias("size"), "phrase", "count")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, text: str = "text", lang: str = "lang") -> DataFrame:
