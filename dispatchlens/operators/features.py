@@ -73,6 +73,11 @@ def day_of_week(col: str = "INCIDENT_DATE") -> Column:
     return F.dayofweek(strict_date(col))
 
 
+def incident_month(col: str = "INCIDENT_DATE") -> Column:
+    """``yyyy-MM`` of the incident date, NULL for an unparseable date."""
+    return F.date_format(strict_date(col), "yyyy-MM")
+
+
 def night_flag(hour: Column, start: int = NIGHT_START_HOUR, end: int = NIGHT_END_HOUR) -> Column:
     return flag((hour >= F.lit(start)) | (hour <= F.lit(end)))
 

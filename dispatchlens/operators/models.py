@@ -19,7 +19,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.schema import MODEL_CATEGORICAL
+from dispatchlens.schema import MODEL_CATEGORICAL, SLOW_RESPONSE_MINS
 
 # hour and weekday are treated as categories: their effect is not linear
 CATEGORICAL = MODEL_CATEGORICAL + ["hour_of_day", "day_of_week"]
@@ -44,6 +44,10 @@ def is_test_row(id_col: str = "CAD_EVNT_ID"):
 
 HASH_FEATURES = 1 << 18
 
+# Answers of a model that had no rows to learn from.
+UNKNOWN_PROBABILITY = 0.5
+UNKNOWN_MINUTES = float(SLOW_RESPONSE_MINS)
+
 
 def _features():
     """Tagged category strings and the numeric flags, hashed together."""
@@ -62,8 +66,10 @@ def fit_slow_classifier(train: DataFrame, reg: float = 0.001) -> PipelineModel:
     return Pipeline(stages=_features() + [lr]).fit(data)
 
 
-def slow_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """rows plus slow_probability in [0, 1]."""
+def slow_probability(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """rows plus slow_probability in [0, 1]; without a model, it is undecided."""
+    if model is None:
+        return rows.withColumn("slow_probability", F.lit(UNKNOWN_PROBABILITY))
     scored = model.transform(model_frame(rows))
     return scored.withColumn("slow_probability", vector_to_array("probability")[1])
 
@@ -76,6 +82,9 @@ def fit_response_regressor(train: DataFrame, reg: float = 0.001) -> PipelineMode
     return Pipeline(stages=_features() + [lin]).fit(data)
 
 
-def predicted_minutes(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predicted_minutes(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+    """rows plus predicted_mins; without a model, the limit of a slow response."""
+    if model is None:
+        return rows.withColumn("predicted_mins", F.lit(UNKNOWN_MINUTES))
     scored = model.transform(model_frame(rows))
     return scored.withColumn("predicted_mins", F.greatest(F.exp(F.col("prediction")), F.lit(0.0)))

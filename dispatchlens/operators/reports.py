@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.missing import count_where, is_blank, is_null_or_empty, is_present
 from dispatchlens.functions.parsing import strict_date, strict_hour
-from dispatchlens.functions.rounding import cents_to_double, pct_half_up
+from dispatchlens.functions.rounding import cents_to_double, mean_from_cents, pct_half_up
 from dispatchlens.operators.aggregates import (
     cents_of,
     rank_in_group,
@@ -402,6 +402,39 @@ def slow_class_balance(curated: DataFrame) -> DataFrame:
     return curated.groupBy("slow_response").agg(F.count(F.lit(1)).alias("count"))
 
 
+def long_form(report: DataFrame, name: str, group: str) -> DataFrame:
+    """A grouped report as one row per group and measure: report, group_value (as
+    text), measure and value."""
+    measures = [c for c in report.columns if c != group]
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    return report.select(F.lit(name).alias("report"), F.col(group).cast("string").alias("group_value"), F.inline(pairs))
+
+
+def month_over_month(curated: DataFrame, month: str, previous: str) -> DataFrame:
+    """Response speed per area in ``month`` beside ``previous``, the largest slowdown first.
+
+    ``curated`` has a column ``incident_month``; only its two months are read.
+    """
+    two = curated.where(F.col("incident_month").isin(month, previous))
+    now = F.col("incident_month") == month
+    cents = cents_of()
+    sums = two.groupBy("BORO_NM").agg(
+        F.count_if(now).alias("total"),
+        F.count_if(~now).alias("prev_total"),
+        F.sum(F.when(now, cents)).alias("cents"),
+        F.sum(F.when(~now, cents)).alias("prev_cents"),
+    )
+
+    def mean(total: str, part: str):
+        return F.when(F.col(part) > 0, mean_from_cents(total, part))
+
+    means = sums.withColumn("avg_response", mean("cents", "total")).withColumn("prev_avg_response", mean("prev_cents", "prev_total"))
+    change = F.round((F.col("avg_response") - F.col("prev_avg_response")) * 100) / 100
+    return means.select(
+        F.lit(month).alias("month"), "BORO_NM", "total", "prev_total", "avg_response", "prev_avg_response", change.alias("change_mins")
+    ).orderBy(F.desc_nulls_last("change_mins"), "BORO_NM")
+
+
 def response_by_borough_and_hour(curated: DataFrame) -> DataFrame:
     return response_stats(
         curated, ["BORO_NM", "hour_of_day"], total="total", avg="avg_response", slow_pct="slow_pct"

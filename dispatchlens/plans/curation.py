@@ -8,14 +8,23 @@ readers see without deleting earlier files.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.operators.features import curate
+from dispatchlens.functions.missing import is_blank, is_null_or_empty
+from dispatchlens.operators import reports as R
+from dispatchlens.operators.dedup import unify_deliveries
+from dispatchlens.operators.features import curate, incident_month
+from dispatchlens.schema import RAW_COLUMNS, REQUIRED_COLUMNS
+from dispatchlens.sources import feed_csv, messages
 from dispatchlens.sources.store import store_and_publish
-from dispatchlens.sources.tables import incidents_raw, work_root
+from dispatchlens.sources.tables import feed_lines, feed_messages, incidents_raw, work_root
 
 CURATED_TABLE = "dispatch.incidents_curated"
+MONTHLY_TABLE = "dispatch.incidents_curated_by_month"
+UNIFIED_TABLE = "dispatch.incidents_unified"
 
 
 def curated_root(spark: SparkSession) -> str:
@@ -27,8 +36,8 @@ def store_curated(
 ) -> DataFrame:
     """Curate raw rows, store them as a new version and publish it.
 
-    ``partition_by`` (for example a month column added by the caller) lays
-    the version out in folders that later filters can prune; off by default.
+    ``partition_by`` lays the version out in folders that later filters can prune;
+    off by default.
     """
     return store_and_publish(
         spark, curate(raw), root or curated_root(spark), CURATED_TABLE, partition_by
@@ -48,6 +57,74 @@ def curated_readback_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_curated_by_month(spark: SparkSession, raw: DataFrame, root: str | None = None) -> DataFrame:
+    """Curate raw rows and store them in one folder per ``incident_month``.
+
+    Rows without a readable incident date have a folder of their own.  Returns the
+    published table, so a filter on the month reads only that month's files.  Extracts
+    come about in order of time, so each task writes few months and nothing is shuffled.
+    """
+    monthly = curate(raw).withColumn("incident_month", incident_month())
+    root = root or f"{work_root(spark)}/dispatchlens/incidents_curated_by_month"
+    store_and_publish(spark, monthly, root, MONTHLY_TABLE, ["incident_month"])
+    return spark.table(MONTHLY_TABLE)
+
+
+def curated_partitioned_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate incidents_raw into the table partitioned by month, and return its rows."""
+    return store_curated_by_month(spark, incidents_raw(spark, data_dir))
+
+
+def latest_months(spark: SparkSession, table: str = MONTHLY_TABLE) -> tuple[str, str] | None:
+    """The latest month of the stored table and the calendar month before it, from the
+    catalog's list of partitions; None if no row has a month."""
+    names = [row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    months = [name for name in names if name[:4].isdigit()]
+    if not months:
+        return None
+    year, month = map(int, max(months).split("-"))
+    return max(months), f"{year - (month == 1):04}-{(month - 2) % 12 + 1:02}"
+
+
+def month_over_month_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How response speed changed per area in the latest month, from the monthly table."""
+    stored = curated_partitioned_by_month(spark, data_dir)
+    month, previous = latest_months(spark) or ("", "")
+    return R.month_over_month(stored, month, previous)
+
+
+def curate_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the extract once, store it, and run the three response reports on what is
+    stored.  One row per report, group and measure."""
+    stored = store_curated(spark, incidents_raw(spark, data_dir))
+    by_area = R.long_form(R.response_by_borough(stored), "response_by_borough", "BORO_NM")
+    by_hour = R.long_form(R.response_by_hour(stored), "response_by_hour", "hour_of_day")
+    balance = R.long_form(R.slow_class_balance(stored), "slow_class_balance", "slow_response")
+    return by_area.union(by_hour).union(balance)
+
+
+def unified_curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract, the delivered CSV files and the call topic into one curated
+    table with each event once, in its current version.
+
+    The version is chosen before the cleaning rules apply, so an event whose current
+    version fails them has no row.  Side tables hold the records without an event id and
+    the files refused for their header.
+    """
+    lines = feed_lines(spark, data_dir)
+    root = f"{work_root(spark)}/dispatchlens"
+    store_and_publish(spark, feed_csv.rejected_files(lines), f"{root}/rejected_files", "dispatch.rejected_files")
+    deliveries = {
+        "extract": incidents_raw(spark, data_dir),
+        "files": feed_csv.read_accepted_records(lines),
+        "topic": messages.records(messages.dedup_messages(feed_messages(spark, data_dir))),
+    }
+    no_id = [d.where(is_null_or_empty("CAD_EVNT_ID")).select(F.lit(name).alias("delivery"), *RAW_COLUMNS) for name, d in deliveries.items()]
+    store_and_publish(spark, functools.reduce(DataFrame.union, no_id), f"{root}/records_without_id", "dispatch.records_without_id")
+    unified = curate(unify_deliveries(list(deliveries.values())))
+    return store_and_publish(spark, unified, f"{root}/incidents_unified", UNIFIED_TABLE)
+
+
 def rejected_rows_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected raw row with its reason, and return them."""
     from dispatchlens.operators.reports import rejected_reason
@@ -77,9 +154,6 @@ def curate_with_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Observation
 
-    from dispatchlens.functions.missing import is_blank
-    from dispatchlens.schema import RAW_COLUMNS, REQUIRED_COLUMNS
-
     raw = incidents_raw(spark, data_dir)
     required = F.lit(True)
     for c in REQUIRED_COLUMNS:

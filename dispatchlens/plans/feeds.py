@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dispatchlens.operators import reports as R
 from dispatchlens.operators.features import curate
+from dispatchlens.schema import RAW_SCHEMA
 from dispatchlens.sources import feed_csv
 from dispatchlens.sources.landing import (
     declare_warehouse,
@@ -113,8 +115,11 @@ def landed_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def read_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the delivered files with Spark's plain CSV reader:
     names from the header, all text, one record per line."""
-    zone = land_feed_text(spark, feed_lines(spark, data_dir), new_run_dir(spark, "landed_text"))
-    return spark.read.option("header", "true").csv(zone)
+    lines = feed_lines(spark, data_dir)
+    if lines.isEmpty():  # no header to take names from
+        return spark.createDataFrame([], T.StructType([*RAW_SCHEMA, T.StructField("file_name", T.StringType())]))
+    zone = land_feed_text(spark, lines, new_run_dir(spark, "landed_text"))
+    return spark.read.option("header", "true").csv(zone).drop("part")
 
 
 def incremental_curation_append(spark: SparkSession, data_dir: str) -> DataFrame:

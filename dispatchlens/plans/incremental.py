@@ -13,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dispatchlens.operators.features import curate
+from dispatchlens.schema import CURATED_SCHEMA
 from dispatchlens.sources import feed_csv
 
 MANIFEST_SCHEMA = "file_name STRING, accepted BOOLEAN, batch STRING"
@@ -34,11 +36,12 @@ def curate_feed_files(lines: DataFrame) -> DataFrame:
 
 
 def appended_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The curated rows of all finished batches."""
+    """The curated rows of all finished batches, with file_name; none before the first."""
     batches = [r.batch for r in manifest(spark, out).select("batch").distinct().collect()]
+    schema = T.StructType([T.StructField("file_name", T.StringType()), *CURATED_SCHEMA])
     if not batches:
-        raise ValueError(f"no finished batch at {out}")
-    return spark.read.parquet(*(f"{out}/rows/{b}" for b in sorted(batches)))
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{out}/rows/{b}" for b in sorted(batches)))
 
 
 def append_new_files(spark: SparkSession, lines: DataFrame, out: str) -> None:

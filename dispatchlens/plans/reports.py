@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dispatchlens.operators import demand
 from dispatchlens.operators import reports as R
 from dispatchlens.operators.cleaning import (
     FEATURE_PREVIEW_COLUMNS,
@@ -341,3 +342,17 @@ def response_by_radio_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_by_precinct_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw call volume per precinct and hour of day, for precinct shifts."""
     return R.volume_by_precinct_and_hour(_raw(spark, data_dir))
+
+
+# Demand for units.
+
+
+def peak_open_calls_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most calls being handled at the same moment, per area and day."""
+    return demand.peak_open_calls(_raw(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected calls per area and hour for the next four weeks, and a backtest of the last
+    four."""
+    return demand.forecast_calls(demand.calls_by_hour(_raw(spark, data_dir)).checkpoint())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dispatchlens.plans.models import slow_model
 from dispatchlens.sources.messages import message_table_stream
 from dispatchlens.sources.tables import new_run_dir
 from dispatchlens.streaming import messages as M
@@ -45,6 +46,15 @@ def stream_slow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_predict_slow_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every call on the topic for the risk of a slow response, with a stored model
+    trained on the extract."""
+    model = slow_model(spark, data_dir)
+    stream, out, ck = _start(spark, data_dir, "slow_risk")
+    run(M.slow_risk_job(stream, model, out, ck))
+    return spark.read.parquet(out)
+
+
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that reached the broker over an hour after they were added."""
     stream, out, ck = _start(spark, data_dir, "late")
@@ -88,15 +98,15 @@ def stream_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def file_stream_curation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land delivered files in a watched folder and curate each as it
+    """Land delivered files in a watched zone and curate each as it
     appears, as a stream; returns the curated rows with file_name."""
     from dispatchlens.plans.incremental import appended_rows
-    from dispatchlens.sources.landing import land_feed_text
+    from dispatchlens.sources.landing import land_feed_lines
     from dispatchlens.sources.tables import feed_lines
     from dispatchlens.streaming.files import file_curation_job
 
     run_dir = new_run_dir(spark, "streams/files")
-    folder = land_feed_text(spark, feed_lines(spark, data_dir), f"{run_dir}/landing")
+    zone = land_feed_lines(spark, feed_lines(spark, data_dir), f"{run_dir}/landing")
     out = f"{run_dir}/curated"
-    run(file_curation_job(spark, folder, out, f"{run_dir}/checkpoint"))
+    run(file_curation_job(spark, zone, out, f"{run_dir}/checkpoint"))
     return appended_rows(spark, out)

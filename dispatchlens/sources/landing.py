@@ -4,13 +4,15 @@
   keeping outer spaces, and refuses a zone folder that already exists.
 * ``declare_warehouse`` puts an external table over the delivered lines where
   they lie, and a view that binds them to 18 text columns by position.
-* ``land_feed_text`` writes each delivered file back as a text file of its
-  own lines (one folder per file), for plain CSV reads and file streams.
+* ``land_feed_text`` writes each delivered file back as text (one folder per
+  file), for plain CSV reads.
+* ``land_feed_lines`` adds delivered files to a zone that a stream watches.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,16 +114,67 @@ def declare_warehouse(spark: SparkSession, db: str, name: str, path: str) -> str
     return f"{db}.{name}"
 
 
-def land_feed_text(spark: SparkSession, lines: DataFrame, zone: str) -> str:
-    """Write every delivered file back as text, one folder per file, lines
-    in order.  A zone that already exists is refused."""
+#: Lines that one task writes of a landed file.
+PART_LINES = 1_000_000
+
+
+def _line_part(part_lines: int):
+    return F.floor((F.col("line_no") - 1) / part_lines)
+
+
+def land_feed_text(spark: SparkSession, lines: DataFrame, zone: str, part_lines: int = PART_LINES) -> str:
+    """Write every delivered file back as text, lines in order, below a folder of its own.
+    A zone that already exists is refused.
+
+    A long file is written in parts of ``part_lines`` lines by as many tasks.  Each part
+    begins with the file's header line, so any CSV reader takes the parts for files.
+    """
     refuse_if_input(lines, zone)
+    dealt = lines.select("file_name", _line_part(part_lines).alias("part"), "line_no", "line")
+    headers = dealt.where("line_no = 1").select("file_name", F.lit(0).cast("long").alias("line_no"), "line")
+    later = dealt.where("part > 0").select("file_name", "part").distinct()
+    repeated = later.join(headers, "file_name").select(*dealt.columns)
     (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line").alias("value"))
+        dealt.union(repeated)
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", "line_no")
+        .select("file_name", "part", F.col("line").alias("value"))
         .write.mode("errorifexists")
-        .partitionBy("file_name")
+        .partitionBy("file_name", "part")
         .text(zone)
     )
     return zone
+
+
+LANDED_LINES = "file_name STRING, line_no BIGINT, line STRING"
+ARRIVAL = "file_name STRING, folder STRING"
+
+
+def arrivals_path(zone: str) -> str:
+    return f"{zone}/arrivals"
+
+
+def land_feed_lines(spark: SparkSession, lines: DataFrame, zone: str, part_lines: int = PART_LINES) -> str:
+    """Add a delivery to a watched zone: numbered lines first, then a note of each file.
+
+    The lines of a file are written by several tasks if there are many.  A watcher follows
+    the notes, one small file for each delivered file, so it never sees half a file.
+    """
+    folder = f"{zone}/lines/delivery={uuid.uuid4().hex}"
+    dealt = lines.select("file_name", "line_no", "line").repartition("file_name", _line_part(part_lines))
+    dealt.sortWithinPartitions("file_name", "line_no").write.partitionBy("file_name").parquet(folder)
+    notes = lines.select("file_name", F.lit(folder).alias("folder")).distinct()
+    notes.write.mode("append").option("maxRecordsPerFile", 1).parquet(arrivals_path(zone))
+    return zone
+
+
+def read_landed_lines(spark: SparkSession, arrived: DataFrame) -> DataFrame:
+    """The numbered lines of a few noted files; only their folders are read."""
+    folders: dict[str, list[str]] = {}
+    for row in arrived.collect():
+        folders.setdefault(row.folder, []).append(row.file_name)
+    found = spark.createDataFrame([], LANDED_LINES)
+    for folder, names in folders.items():
+        lines = spark.read.schema(LANDED_LINES).parquet(folder).where(F.col("file_name").isin(names))
+        found = found.unionByName(lines)
+    return found

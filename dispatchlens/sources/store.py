@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _norm(path: str) -> str:
@@ -53,16 +54,36 @@ def write_parquet_version(df: DataFrame, root: str, partition_by=None, input_fil
     return path
 
 
-def publish_table(spark: SparkSession, table: str, path: str) -> None:
+def _withdraw_declaration(spark: SparkSession, table: str) -> None:
+    """Drop the declaration of an external table; its files stay."""
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} owns its files and is not replaced")
+    spark.sql(f"DROP TABLE {table}")
+
+
+def publish_table(spark: SparkSession, table: str, path: str, schema: StructType | None = None, partition_by=None) -> None:
     """Point catalog table ``table`` (``db.name``) at ``path``, creating the
-    database and table on first use."""
+    database and table on first use.  A version in partitions needs its ``schema``.
+
+    Where the old or new version has partitions, the table is declared anew, since
+    known partitions stay behind when a table's location changes.
+    """
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
-    if spark.catalog.tableExists(table):
+    exists = spark.catalog.tableExists(table)
+    if exists and not partition_by and not any(c.isPartition for c in spark.catalog.listColumns(table)):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {table}")
-    else:
+        return
+    if exists:
+        _withdraw_declaration(spark, table)
+    if not partition_by:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        return
+    keys = ", ".join(f"`{c}`" for c in partition_by)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def store_and_publish(
@@ -82,10 +103,10 @@ def store_and_publish(
     path = write_parquet_version(
         df.observe(written, F.count(F.lit(1)).alias("rows")), root, partition_by, inputs
     )
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)  # also without a row, thus without a file
     stored_rows = stored.count()
     if stored_rows != written.get["rows"]:
         raise RuntimeError(f"stored {stored_rows} rows at {path}, wrote {written.get['rows']}")
     if table:
-        publish_table(spark, table, path)
+        publish_table(spark, table, path, stored.schema, partition_by)
     return stored

@@ -1,55 +1,36 @@
-"""Curate delivered CSV files as they appear in a watched folder.
-
-Files are written to the landing folder as text, one folder per delivered
-file (``file_name=<name>/``).  A file stream reads each new file whole; each
-micro-batch turns the files back into numbered lines and curates them with
-the batch reader of delivered files.  The output's manifest records which files
-are done, so a batch retried after a failure adds nothing twice and loses
-nothing.
+"""Curate delivered CSV files as they appear in a watched zone.
+
+Files are landed as numbered lines with a note of each finished file (see
+``sources.landing.land_feed_lines``).  A stream follows the notes; each micro-batch
+reads the noted files' lines with a normal Spark read and curates them with the batch
+reader of delivered files.  So a file of any length is read by many tasks.  The output's
+manifest records which files are done, so a batch retried after a failure adds nothing
+twice and loses nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dispatchlens.plans.incremental import append_new_files
+from dispatchlens.sources.landing import ARRIVAL, arrivals_path, read_landed_lines
 
 
-def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Stream whole text files from the landing folder, with file_name."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .schema("value STRING, file_name STRING")
-        .load(folder)
-    )
-
-
-def files_to_lines(files: DataFrame) -> DataFrame:
-    """(file_name, value) whole texts back to (file_name, line_no, line).
-
-    The text writer ends every line with a line feed, so the element after
-    the last one is dropped.
-    """
-    parts = F.split(F.col("value"), "\n", -1)
-    trimmed = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("file_name", F.posexplode(trimmed).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+def arrival_stream(spark: SparkSession, zone: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Stream the notes of files that finished landing."""
+    return spark.readStream.schema(ARRIVAL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(arrivals_path(zone))
 
 
 def curate_new_files(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new_files(spark, files_to_lines(batch), out)
+        append_new_files(spark, read_landed_lines(spark, batch), out)
 
     return handle
 
 
-def file_curation_job(spark: SparkSession, folder: str, out: str, checkpoint: str):
+def file_curation_job(spark: SparkSession, zone: str, out: str, checkpoint: str):
     return (
-        landed_file_stream(spark, folder)
+        arrival_stream(spark, zone)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(curate_new_files(spark, out))
         .trigger(availableNow=True)

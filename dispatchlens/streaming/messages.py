@@ -10,13 +10,15 @@ losing a message.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.parsing import strict_date_ts_ntz, strict_stamp_ntz
 from dispatchlens.functions.rounding import mean_from_cents
 from dispatchlens.operators.aggregates import cents_of
-from dispatchlens.operators.features import curate
+from dispatchlens.operators.features import curate, with_calendar_features
+from dispatchlens.operators.models import slow_probability
 from dispatchlens.schema import RAW_COLUMNS
 from dispatchlens.sources.landing import CSV_WRITE_OPTIONS, read_landed_csv
 from dispatchlens.sources.messages import dedup_messages, records, with_record
@@ -62,6 +64,18 @@ def slow_alert_job(messages: DataFrame, out: str, checkpoint: str):
     return sinks.to_files(alerts, out, checkpoint)
 
 
+def slow_risk_job(messages: DataFrame, model: PipelineModel | None, out: str, checkpoint: str):
+    """Score each distinct call, as it arrives, for the risk of a slow response.
+
+    The model sees only what is known when a call is added, so a message is scored
+    the same with and without its later times."""
+    calls = with_calendar_features(records(dedup_messages(messages)))
+    scored = slow_probability(model, calls).select(
+        "topic", "kafka_partition", "msg_offset", "CAD_EVNT_ID", "BORO_NM", "TYP_DESC", "slow_probability"
+    )
+    return sinks.to_files(scored, out, checkpoint)
+
+
 def late_message_job(messages: DataFrame, out: str, checkpoint: str, late_seconds: int = 3600):
     recs = records(dedup_messages(messages)).withColumn("added_ts", strict_stamp_ntz("ADD_TS"))
     late = (

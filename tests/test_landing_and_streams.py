@@ -148,7 +148,7 @@ def test_landed_zone_inventory(spark, data_root):
 
 def test_file_curation_resumes_without_repeats(spark, data_root):
     from dispatchlens.plans.incremental import append_new_files, appended_rows, curate_feed_files
-    from dispatchlens.sources.landing import land_feed_text
+    from dispatchlens.sources.landing import land_feed_lines
     from dispatchlens.streaming.files import file_curation_job
 
     lines = spark.read.parquet(f"{data_root}/sf0.1/feed_lines.parquet")
@@ -163,18 +163,11 @@ def test_file_curation_resumes_without_repeats(spark, data_root):
     assert _rows(appended_rows(spark, out + "/incremental")) == want
 
     watched = out + "/landing"
-    land_feed_text(spark, first, watched)
+    land_feed_lines(spark, first, watched, part_lines=700)
     run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
-    # the remaining files arrive in the watched folder after the first run
+    # the remaining files arrive in the watched zone after the first run
     rest = lines.join(first.select("file_name").distinct(), "file_name", "left_anti")
-    (
-        rest.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", F.col("line").alias("value"))
-        .write.mode("append")
-        .partitionBy("file_name")
-        .text(watched)
-    )
+    land_feed_lines(spark, rest, watched)
     run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
     run(file_curation_job(spark, watched, out + "/stream", out + "/ck"))
     assert _rows(appended_rows(spark, out + "/stream")) == want
