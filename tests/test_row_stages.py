@@ -60,7 +60,7 @@ def test_a_long_file_is_landed_by_many_tasks(spark):
     )
     watched = land_feed_lines(spark, lines, _new_dir() + "/lines", part_lines=500)
     arrived = spark.read.parquet(watched + "/arrivals")
-    assert len(arrived.inputFiles()) == arrived.count() == 2
+    assert arrived.select("_metadata.file_path").distinct().count() == arrived.count() == 2
     landed = read_landed_lines(spark, arrived)
     assert _rows(landed.select(*lines.columns)) == _rows(lines)
     assert sum("file_name=long" in f for f in landed.inputFiles()) > 1
