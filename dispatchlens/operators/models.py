@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.schema import MODEL_CATEGORICAL, SLOW_RESPONSE_MINS
@@ -74,6 +74,26 @@ def slow_probability(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return scored.withColumn("slow_probability", vector_to_array("probability")[1])
 
 
+def weekly_quality(outcomes: DataFrame) -> DataFrame:
+    """How well slow_probability told slow calls from others, per week of broker_ts.
+
+    Calls with equal scores are counted together first.  ``auc`` is the share of pairs of a
+    slow and another call in which the slow one scored higher, equal scores counting half.
+    """
+    week = F.date_trunc("week", "broker_ts").cast("date").alias("week_start")
+    ties = outcomes.groupBy(week, "slow_probability").agg(F.count(F.lit(1)).alias("calls"), F.sum("slow_response").alias("slow"))
+    others = F.col("calls") - F.col("slow")
+    below = F.sum(others).over(Window.partitionBy("week_start").orderBy("slow_probability")) - others
+    ties = ties.withColumn("won", F.col("slow") * (below + others / 2))
+    slow, fast = F.sum("slow"), F.sum(others)
+    return ties.groupBy("week_start").agg(
+        F.sum("calls").alias("calls"),
+        slow.cast("long").alias("slow_count"),
+        F.sum(F.col("calls") * F.col("slow_probability")).alias("expected_slow"),
+        F.when((slow > 0) & (fast > 0), F.sum("won") / (slow.cast("double") * fast)).alias("auc"),
+    )
+
+
 def fit_response_regressor(train: DataFrame, reg: float = 0.001) -> PipelineModel:
     """Linear model of log response minutes: its prediction estimates the
     conditional median, which is what absolute error rewards."""

@@ -441,6 +441,33 @@ def response_by_borough_and_hour(curated: DataFrame) -> DataFrame:
     ).orderBy(F.asc("BORO_NM"), F.asc_nulls_first("hour_of_day"))
 
 
+def response_by_cip_class_and_hour(curated: DataFrame) -> DataFrame:
+    return response_stats(
+        curated, ["CIP_JOBS", "hour_of_day"], total="total", avg="avg_response", slow_pct="slow_pct"
+    ).orderBy(F.asc_nulls_first("CIP_JOBS"), F.asc_nulls_first("hour_of_day"))
+
+
+def precinct_slow_vs_expected(curated: DataFrame) -> DataFrame:
+    """Slow responses per precinct beside those that its mix of calls lets one expect.
+
+    A call's chance of being slow is the share among all calls of its type at such a time
+    (night or day, weekend or weekday).  Calls are counted per precinct and kind of call
+    first; everything else works on those counts.
+    """
+    kind = ["TYP_DESC", "is_night", "is_weekend"]
+    counts = curated.groupBy("NYPD_PCT_CD", *kind).agg(F.count(F.lit(1)).alias("calls"), F.sum("slow_response").alias("slow"))
+    everywhere = Window.partitionBy(*kind)
+    chance = F.sum("slow").over(everywhere) / F.sum("calls").over(everywhere)
+    counts = counts.withColumn("chance", chance).where(F.col("NYPD_PCT_CD").isNotNull())
+    found = counts.groupBy("NYPD_PCT_CD").agg(
+        F.sum("calls").alias("total_incidents"),
+        F.sum("slow").cast("long").alias("slow_count"),
+        F.sum(F.col("calls") * F.col("chance")).alias("expected_slow"),
+        F.sqrt(F.sum(F.col("calls") * F.col("chance") * (1 - F.col("chance")))).alias("expected_sd"),
+    )
+    return found.withColumn("slow_ratio", F.when(F.col("expected_slow") > 0, F.col("slow_count") / F.col("expected_slow")))
+
+
 def response_by_type(curated: DataFrame) -> DataFrame:
     return response_stats(
         curated, ["TYP_DESC"], total="total_incidents", avg="avg_response_mins", slow_pct="slow_pct"

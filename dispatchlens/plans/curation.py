@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.missing import is_blank, is_null_or_empty
 from dispatchlens.operators import reports as R
+from dispatchlens.operators import typed
 from dispatchlens.operators.dedup import unify_deliveries
 from dispatchlens.operators.features import curate, incident_month
 from dispatchlens.schema import RAW_COLUMNS, REQUIRED_COLUMNS
@@ -103,6 +104,15 @@ def curate_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_area.union(by_hour).union(balance)
 
 
+def typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the extract with real dates, times and numbers, and list in a side table what
+    could not be read."""
+    values = typed.typed_values(incidents_raw(spark, data_dir))
+    root = f"{work_root(spark)}/dispatchlens"
+    store_and_publish(spark, typed.unread_values(values), f"{root}/unread_values", "dispatch.unread_values")
+    return store_and_publish(spark, typed.typed_incidents(values), f"{root}/incidents_typed", "dispatch.incidents_typed")
+
+
 def unified_curated_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract, the delivered CSV files and the call topic into one curated
     table with each event once, in its current version.

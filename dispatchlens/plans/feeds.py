@@ -122,6 +122,21 @@ def read_header_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", "true").csv(zone).drop("part")
 
 
+def incremental_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly response summary per area up to date as files land.
+
+    The stored summary and the new files are all that a run reads; a second run over the
+    same delivery finds every file counted and adds nothing.
+    """
+    from dispatchlens.plans.incremental import monthly_summary, summarize_new_files
+
+    lines = feed_lines(spark, data_dir)
+    out = f"{new_run_dir(spark, 'incremental')}/monthly"
+    summarize_new_files(spark, lines, out)
+    summarize_new_files(spark, lines, out)
+    return monthly_summary(spark, out)
+
+
 def incremental_curation_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate delivered files into an append-only table, each file once.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.operators import demand
+from dispatchlens.operators import dedup, demand, repeats
 from dispatchlens.operators import reports as R
 from dispatchlens.operators.cleaning import (
     FEATURE_PREVIEW_COLUMNS,
@@ -344,6 +344,26 @@ def volume_by_precinct_and_hour(spark: SparkSession, data_dir: str) -> DataFrame
     return R.volume_by_precinct_and_hour(_raw(spark, data_dir))
 
 
+def response_by_cip_class_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response speed per crime-in-progress class and hour of day."""
+    return R.response_by_cip_class_and_hour(_curated(spark, data_dir))
+
+
+def precinct_slow_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow responses per precinct against what its kinds of calls let one expect."""
+    return R.precinct_slow_vs_expected(_curated(spark, data_dir))
+
+
+def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that re-sent records changed, old and new."""
+    return dedup.record_corrections(_raw(spark, data_dir))
+
+
+def repeat_calls_for_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls that return to the same place for the same reason within a week."""
+    return repeats.repeat_calls(_raw(spark, data_dir))
+
+
 # Demand for units.
 
 

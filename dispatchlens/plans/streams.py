@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dispatchlens.operators.models import weekly_quality
 from dispatchlens.plans.models import slow_model
+from dispatchlens.schema import MESSAGE_KEY
 from dispatchlens.sources.messages import message_table_stream
 from dispatchlens.sources.tables import new_run_dir
 from dispatchlens.streaming import messages as M
@@ -55,6 +57,13 @@ def stream_predict_slow_response(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out)
 
 
+def weekly_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each week's live risk scores with how the calls went."""
+    outcomes = stream_curate_messages(spark, data_dir).select(*MESSAGE_KEY, "broker_ts", "slow_response")
+    scores = stream_predict_slow_response(spark, data_dir).select(*MESSAGE_KEY, "slow_probability")
+    return weekly_quality(outcomes.join(scores, MESSAGE_KEY))
+
+
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that reached the broker over an hour after they were added."""
     stream, out, ck = _start(spark, data_dir, "late")
