@@ -31,8 +31,11 @@ END = np.uint64(0x5851F42D4C957F2C)
 PAIR_SHARE = 0.3
 #: Bytes of filters that are sent to each worker at a time.
 FILTER_BYTES = 1 << 30
-#: Words whose exact counts are sent to each worker, at most; others are joined.
+#: Words whose exact counts are sent to each worker, at most; others are joined.  Only
+#: the plain word model needs exact counts.
 FREQUENT_WORDS = 1_000_000
+#: Tokens that a task counts together before the shuffle.
+COUNTED_TOGETHER = 2_000_000
 
 
 def token_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ def count_ngrams(texts: DataFrame, cells: int) -> DataFrame:
                 tokens, pairs, _ = token_keys(data, offsets)
                 held += [tokens, pairs]
                 size += 2 * len(tokens)
-                if size > 4_000_000:  # sum up before the shuffle, in bounded memory
+                if size > COUNTED_TOGETHER:
                     yield totals()
                     held, size = [], 0
         if held:
@@ -193,6 +196,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``train_tokens``, ``base_score`` (exact add-one word model) and ``score``, both log10
     probabilities.  A null or blank text has just its end.  A token never seen has the
     chance of a new word: distinct words over all tokens plus distinct words.
+    Repeated rows count each time, and an empty table gives no rows.
     Columns of ``docs`` with these names are replaced.
     """
     session, job = docs.sparkSession, "language_model"
@@ -226,9 +230,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             unique, at = np.unique(tokens, return_inverse=True)
             places = np.minimum(np.searchsorted(keys, unique.view(np.int64)), max(len(keys) - 1, 0))
             exact = np.where(keys[places] == unique.view(np.int64), counts[places], 0) if len(keys) else np.zeros(len(unique), int)
-            word = filters.counts(unique, False)
-            word = np.where(exact > 0, exact, word)[at]
-            exact = exact[at]
+            word, exact = filters.counts(unique, False)[at], exact[at]
             unique, at = np.unique(pairs, return_inverse=True)
             pair, here = filters.counts(unique, True)[at], filters.has_pairs(unique)[at]
             before = np.concatenate(([0.0], word[:-1]))

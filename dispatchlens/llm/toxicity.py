@@ -49,19 +49,26 @@ class Transducer(NamedTuple):
     factors: dict[int, float]
 
 
-#: A target before or after the match, a negation up to two words before it, reported speech before it.
+#: A target in the same clause, a negation up to two words before it, reported speech before it.
 TARGETED = Transducer({(0, TARGET): 1, (1, None): 1}, {1: 1.5})
 NEGATED = Transducer({(0, NEGATION): 1, (1, None): 2, (2, None): 0, (1, NEGATION): 1, (2, NEGATION): 1}, {1: 0.6, 2: 0.6})
 REPORTED = Transducer({(0, REPORT): 1, (1, None): 1}, {1: 0.7})
 
 
 def clause_weight(classes: list[int], weights: list[float], grammar=(TARGETED, NEGATED, REPORTED)) -> float:
-    """Run the composed transducers over one clause and add up its matches."""
+    """Run the composed transducers over one clause and add up its matches.
+
+    The one for targets also reads the clause from its end, since a target may follow."""
     states, total = [0] * len(grammar), 0.0
-    for kind, weight in zip(classes, weights):
+    behind, state = [], 0
+    for kind in reversed(classes):
+        behind.append(TARGETED.factors.get(state, 1.0))
+        state = TARGETED.moves.get((state, kind), TARGETED.moves.get((state, None), 0))
+    for kind, weight, after in zip(classes, weights, reversed(behind)):
         if kind in (INSULT, THREAT):
             for state, part in zip(states, grammar):
-                weight *= part.factors.get(state, 1.0)
+                factor = part.factors.get(state, 1.0)
+                weight *= max(factor, after) if part is TARGETED else factor
             total += weight
         states = [part.moves.get((s, kind), part.moves.get((s, None), 0)) for s, part in zip(states, grammar)]
     return total

@@ -200,6 +200,21 @@ def test_language_model_counts_are_exact(docs, texts, monkeypatch):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_scores_follow_a_plain_bigram_model(docs, texts, monkeypatch):
+    score = lambda: {(r.doc_id, r.n_tokens): r.score for r in language_model.score_texts(docs.select("doc_id", "text"), docs).collect()}
+    found = score()
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
+    assert score() == pytest.approx(found)
+    tokens = [["", *(t or "").split(), ""] for _, t in texts]
+    words = collections.Counter(w for t in tokens for w in t[1:])
+    pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
+    total, share = sum(words.values()) + len(words), language_model.PAIR_SHARE
+    for (i, _), t in zip(texts, tokens):
+        chances = [share * min(pairs[a, b] / words[a], 1) + (1 - share) * words[b] / total for a, b in zip(t, t[1:])]
+        # Counts are kept to within a factor of the square root of two.
+        assert abs(found[i, len(t) - 1] - sum(map(math.log10, chances))) <= 0.31 * len(chances)
+
+
 def test_scores_are_the_same_if_filters_take_several_passes(docs, monkeypatch):
     score = lambda: ordered((r.doc_id, round(r.score, 6)) for r in language_model.score_texts(docs, docs).collect())
     whole = score()
@@ -225,7 +240,9 @@ def test_classifier_and_grammar_on_held_out_texts(spark):
 def test_clauses_weigh_targets_negation_and_reports():
     weight = lambda *kinds: toxicity.clause_weight(list(kinds), [4.0] * len(kinds))
     plain = weight(toxicity.INSULT)
-    assert weight(toxicity.TARGET, 0, toxicity.INSULT) > plain > weight(toxicity.NEGATION, 0, toxicity.INSULT)
+    assert weight(toxicity.TARGET, 0, toxicity.INSULT) == weight(toxicity.INSULT, 0, toxicity.TARGET) > plain
+    assert weight(toxicity.TARGET, toxicity.INSULT, toxicity.TARGET) == weight(toxicity.TARGET, toxicity.INSULT)
+    assert plain > weight(toxicity.NEGATION, 0, toxicity.INSULT)
     assert plain > weight(toxicity.REPORT, 0, 0, 0, toxicity.INSULT) > 0 == weight(0, toxicity.TARGET)
 
 
