@@ -20,7 +20,6 @@ from dispatchlens.streaming.sinks import run
 
 
 def _start(spark: SparkSession, data_dir: str, name: str):
-    M.use_rocksdb_state(spark)
     run_dir = new_run_dir(spark, f"streams/{name}")
     stream = message_table_stream(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet")
     return stream, f"{run_dir}/out", f"{run_dir}/checkpoint"

@@ -27,15 +27,6 @@ from dispatchlens.streaming import sinks
 IDENTITY = ["topic", "kafka_partition", "msg_offset", "broker_ts"]
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed to the
-    shared folder) unless the session chose a store already; dedup state
-    grows with the number of distinct messages."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-
-
 def curated_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages whose record survives curation, with identity."""
     return curate(records(dedup_messages(messages)), keep=IDENTITY)

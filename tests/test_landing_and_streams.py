@@ -72,7 +72,6 @@ def test_streams_resume_without_repeats(spark, data_root, scale):
         "volume": M.volume_job,
         "quality": M.quality_job,
     }
-    M.use_rocksdb_state(spark)
     for step in ("part1", "part2"):
         _stage(folder, step, inbox)
         for name, job in jobs.items():
