@@ -82,6 +82,11 @@ SELECT CIP_JOBS, count(*) AS total_incidents, {_MEAN} AS avg_response_mins, {_PC
 FROM curated GROUP BY CIP_JOBS ORDER BY avg_response_mins, CIP_JOBS NULLS FIRST
 """
 
+RESPONSE_BY_CIP_CLASS_AND_HOUR_SQL = CURATED_CTE + f"""
+SELECT CIP_JOBS, hour_of_day, count(*) AS total, {_MEAN} AS avg_response, {_PCT} AS slow_pct
+FROM curated GROUP BY CIP_JOBS, hour_of_day ORDER BY CIP_JOBS NULLS FIRST, hour_of_day NULLS FIRST
+"""
+
 NIGHT_WEEKEND_RESPONSE_SQL = CURATED_CTE + f"""
 SELECT is_night, is_weekend, count(*) AS total, {_MEAN} AS avg_response, {_PCT} AS slow_pct
 FROM curated GROUP BY is_night, is_weekend ORDER BY is_night, is_weekend
@@ -463,6 +468,7 @@ def reference_sql() -> dict[str, str]:
         "response_by_type": RESPONSE_BY_TYPE_SQL,
         "response_by_weekday": RESPONSE_BY_WEEKDAY_SQL,
         "response_by_cip_class": RESPONSE_BY_CIP_CLASS_SQL,
+        "response_by_cip_class_and_hour": RESPONSE_BY_CIP_CLASS_AND_HOUR_SQL,
         "night_weekend_response": NIGHT_WEEKEND_RESPONSE_SQL,
         "response_percentiles_by_borough": RESPONSE_PERCENTILES_BY_BOROUGH_SQL,
         "cleaning_audit": CLEANING_AUDIT_SQL,

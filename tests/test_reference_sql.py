@@ -9,7 +9,7 @@ from dispatchlens.plans.reference_sql import reference_sql
 SQL = reference_sql()
 ORDERED = {
     "response_by_borough", "response_by_hour", "response_by_type", "response_by_weekday",
-    "response_by_cip_class", "night_weekend_response", "response_percentiles_by_borough",
+    "response_by_cip_class", "response_by_cip_class_and_hour", "night_weekend_response", "response_percentiles_by_borough",
     "volume_by_borough", "top_incident_types", "volume_by_hour_prefix",
     "arrival_coverage_by_borough", "arrival_coverage_by_hour", "volume_by_date",
     "volume_by_month_and_borough", "volume_by_type_and_borough", "top_types_per_borough",
