@@ -20,7 +20,7 @@ JOBS = {
 ONE_ROW = {
     "blank_profile", "cleaning_audit", "curated_readback_count", "curate_with_audit", "data_quality_summary",
     "duplicate_summary", "landed_data_quality_summary", "stream_data_quality_summary",
-}
+}
 ROW_PER_COLUMN = {"blank_profile_long", "timestamp_parse_failures"}
 
 

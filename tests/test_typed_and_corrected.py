@@ -149,7 +149,7 @@ def test_monthly_summary_follows_files_as_they_land(spark, data_root):
             (*key, len(own), (2 * sum(c for c, _, _ in own) + len(own)) // (2 * len(own)) / 100,
              (20000 * sum(s for _, s, _ in own) + len(own)) // (2 * len(own)) / 100, max(f for _, _, f in own))
             for key, own in want.items()
-        ]
+        ]
         assert _rows(monthly_summary(spark, out)) == sorted(expected)
     assert feeds.incremental_monthly_summary(spark, f"{data_root}/sf0.1").count() == len(expected)
 
