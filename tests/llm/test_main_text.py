@@ -44,7 +44,7 @@ def test_short_blocks_follow_the_nearest_decided_ones():
         ("<article><p title='a > b'>x</p><p title=it's>y</p><p", "x\ny"),
         ('<div class="ad">Buy<article><p>Text</p></article>', "Text"),
     ],
-)
+)
 def test_odd_pages(page, want):
     assert main_text(page) == want
 

@@ -45,7 +45,7 @@ def texts():
         (1, base), (2, base), (2, base), (3, " ".join(near)), (4, prose(3, 80) + " " + passage), (5, passage + "\n" + prose(4, 90)),
         (6, None), (7, ""), (8, " \n\t "), (9, "word"), (None, prose(5, 70)), (10, "é" * 900), (11, prose(6, 30000)),
         (12, prose(7, 60) + "\n" + prose(7, 60)),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
