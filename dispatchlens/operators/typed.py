@@ -10,50 +10,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions import compute_once
-from dispatchlens.functions.parsing import seconds_to_ntz
+from dispatchlens.functions.parsing import strict_date, strict_stamp_ntz
 from dispatchlens.schema import DATE_COLUMNS, RAW_COLUMNS, STAMP_COLUMNS
 
 UPPER_COLUMNS = ["BORO_NM", "PATRL_BORO_NM", "TYP_DESC"]
 GRID_COLUMNS = ["GEO_CD_X", "GEO_CD_Y"]
 POSITION_COLUMNS = ["Latitude", "Longitude"]
 
-US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
-ISO_DATE = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-CLOCK = r"([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])"
+US_DATE = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+ISO_DATE = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+CLOCK = "[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]"
 
 
 def _whole(pattern: str) -> str:
     return f"^{pattern}\\z"
 
 
-def _group(text: Column, pattern: str, number: int) -> Column:
-    return F.regexp_extract(text, pattern, number).try_cast("int")
+def _padded(text: Column) -> Column:
+    """Give each number of one digit its leading zero."""
+    return F.regexp_replace(text, "(?<![0-9])([0-9])(?![0-9])", "0$1")
 
 
 def loose_date(text: Column) -> Column:
     """``MM/dd/yyyy`` or ``yyyy-MM-dd`` with or without leading zeros; else NULL."""
+    american = F.when(text.rlike(_whole(US_DATE)), strict_date(_padded(text)))
+    return american.when(text.rlike(_whole(ISO_DATE)), F.try_to_date(_padded(text), "yyyy-MM-dd"))
 
-    def date(pattern: str, year: int, month: int, day: int) -> Column:
-        padded = F.format_string("%04d-%02d-%02d", *(_group(text, pattern, n) for n in (year, month, day)))
-        return F.when(text.rlike(pattern), F.try_to_date(padded, "yyyy-MM-dd"))
 
-    return F.coalesce(date(_whole(US_DATE), 3, 1, 2), date(_whole(ISO_DATE), 1, 2, 3))
-
-
-def loose_clock_seconds(text: Column) -> Column:
-    """Seconds since midnight of ``HH:mm:ss``, 00:00:00 to 23:59:59; else NULL."""
-    hour, minute, second = (_group(text, _whole(CLOCK), n) for n in (1, 2, 3))
-    return F.when(text.rlike(_whole(CLOCK)) & (hour < 24), hour * 3600 + minute * 60 + second)
+def loose_clock(text: Column) -> Column:
+    """``HH:mm:ss`` with a two-digit hour, 00:00:00 to 23:59:59; else NULL."""
+    padded = _padded(text)
+    return F.when(text.rlike(_whole(CLOCK)) & (padded < "24"), padded)
 
 
 def loose_stamp(text: Column) -> Column:
     """``MM/dd/yyyy hh:mm:ss`` and AM or PM, in any case; else NULL."""
-    pattern = _whole(f"({US_DATE}) {CLOCK} ([AaPp])[Mm]")
-    day = loose_date(F.regexp_extract(text, pattern, 1))
-    hour, minute, second = (_group(text, pattern, n) for n in (5, 6, 7))
-    afternoon = F.when(F.upper(F.regexp_extract(text, pattern, 8)) == "P", 12).otherwise(0)
-    seconds = F.unix_date(day).cast("long") * 86400 + (hour % 12 + afternoon) * 3600 + minute * 60 + second
-    return F.when(text.rlike(pattern) & hour.between(1, 12), seconds_to_ntz(seconds))
+    return F.when(text.rlike(_whole(f"{US_DATE} {CLOCK} [AaPp][Mm]")), strict_stamp_ntz(F.upper(_padded(text))))
 
 
 def typed_values(raw: DataFrame) -> DataFrame:
@@ -67,15 +59,14 @@ def typed_values(raw: DataFrame) -> DataFrame:
     read |= {c: loose_stamp(value[c]) for c in STAMP_COLUMNS}
     read |= {c: F.when(value[c].rlike(_whole("[0-9]{1,18}")), value[c].try_cast("long")) for c in GRID_COLUMNS}
     read |= {c: F.when(value[c].rlike(_whole(r"-?[0-9]+(\.[0-9]+)?")), value[c].try_cast("double")) for c in POSITION_COLUMNS}
-    clock = F.when(loose_clock_seconds(value["INCIDENT_TIME"]).isNotNull(), F.lpad(value["INCIDENT_TIME"], 8, "0"))
-    read["INCIDENT_TIME"] = clock
+    read["INCIDENT_TIME"] = loose_clock(value["INCIDENT_TIME"])
     return compute_once(trimmed, typed=F.struct(*[read[c].alias(c) for c in RAW_COLUMNS]))
 
 
 def typed_incidents(values: DataFrame) -> DataFrame:
     """The typed columns, and INCIDENT_TS: the incident's date at its time of day."""
-    midnight = F.unix_date("INCIDENT_DATE").cast("long") * 86400
-    return values.select("typed.*").withColumn("INCIDENT_TS", seconds_to_ntz(midnight + loose_clock_seconds(F.col("INCIDENT_TIME"))))
+    day, clock = F.date_format("INCIDENT_DATE", "yyyy-MM-dd"), F.col("INCIDENT_TIME")
+    return values.select("typed.*").withColumn("INCIDENT_TS", F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
 
 
 def unread_values(values: DataFrame) -> DataFrame:
