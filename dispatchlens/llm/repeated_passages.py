@@ -1,9 +1,7 @@
 """Find and remove byte strings that repeat anywhere in a corpus.
 
-A string of ``length`` bytes repeats if a suffix of some text shares its first
-``length`` bytes with another suffix.  Sorted by those bytes and then by
-position, equal suffixes are neighbours, and the suffix directly before one is
-its longest previous factor: the nearest earlier copy.
+A string of ``length`` bytes has an earlier copy if the longest previous factor
+at its first byte is that long.  Factors come from the order of all suffixes.
 
 One suffix array of a whole corpus fits no machine, so suffixes are first
 dealt into groups that can hold a match: each window of ``length`` bytes is
@@ -22,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.stored import stored
+from dispatchlens.llm.factors import previous_factors
+from dispatchlens.llm.stored import small_side, stored
 from dispatchlens.llm.words import mix, span_hashes, text_bytes
 
 #: Bytes of the short runs that windows are named after.
@@ -32,6 +31,8 @@ RUN = 512
 #: Groups of more records than this are matched by the hash of each window
 #: instead of in one task's suffix order.
 SORTED_RECORDS = 1000
+#: Bytes of groups whose suffixes are put in order together.
+SORTED_BYTES = 1 << 18
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -71,16 +72,6 @@ def window_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return names, first, sizes, np.array(periodic)
 
 
-def previous_factors(texts: list[bytes], sizes: list[int], length: int) -> list[tuple[int, int, bool, bool]]:
-    """Suffixes of ``texts`` (the first ``sizes[i]`` of text i) that have a copy of
-    their first ``length`` bytes: text, position, and whether an earlier and a
-    later suffix is the copy.  Texts are in corpus order."""
-    suffixes = [(text[i : i + length], k, i) for k, (text, n) in enumerate(zip(texts, sizes)) for i in range(n)]
-    suffixes.sort()
-    same = [False, *(a[0] == b[0] for a, b in zip(suffixes, suffixes[1:])), False]
-    return [(k, i, same[j], same[j + 1]) for j, (_, k, i) in enumerate(suffixes) if same[j] or same[j + 1]]
-
-
 def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """For each row of ``docs`` (columns ``row``, ``rank``, ``text``) with repeated
     strings: ``row`` and ``spans``, an array of byte ranges to remove."""
@@ -108,6 +99,9 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     runs = stored(
         docs.mapInArrow(scan, f"row long, rank {rank}, name long, content long, first long, size int, periodic boolean"), job
     )
+    # A name that occurs once can't match, and most do.
+    names = runs.groupBy("name").agg(F.count("*").alias("n"), F.max("periodic").alias("inner")).where("n > 1 or inner")
+    runs = stored(runs.join(small_side(stored(names.select("name"), job)), "name"), job)
     contents = runs.groupBy("name", "content", "size").agg(
         F.count("*").alias("copies"), F.min(F.struct("rank", "row", "first")).alias("origin"), F.max("periodic").alias("periodic")
     )
@@ -136,19 +130,27 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for group in batch.column("group").to_pylist():
-                found: dict[int, tuple[list[int], list[int]]] = {}
-                for k, i, earlier, _ in previous_factors([r["bytes"] for r in group], [r["size"] for r in group], length):
-                    every, later = found.setdefault(k, ([], []))
-                    every.append(i)
-                    if earlier:
-                        later.append(i)
-                out.extend(
-                    {"name": group[k]["name"], "content": group[k]["content"], "hits": sorted(later if keep_first else every)}
-                    for k, (every, later) in found.items()
+            group = batch.column("group")
+            texts, sizes = group.flatten(), group.value_lengths().to_numpy()
+            data, offsets = text_bytes(texts.field("bytes"))
+            owner, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+            at = 0
+            while at < len(owner):
+                # Whole groups, and one at least.
+                full = owner[min(np.searchsorted(offsets, offsets[at] + SORTED_BYTES), len(owner) - 1)]
+                after = int(ends[max(full - 1, owner[at])])
+                part = offsets[at : after + 1]
+                factors, earlier = previous_factors(data[part[0] : part[-1]], part - part[0], owner[at:after] - owner[at], length)
+                later = np.flatnonzero(factors >= length)
+                found = later if keep_first else np.union1d(later, earlier[later])
+                record = np.searchsorted(part - part[0], found, side="right") - 1
+                own, first = np.unique(record, return_index=True)
+                hits = pa.ListArray.from_arrays(
+                    pa.array(np.append(first, len(found)), pa.int32()), pa.array(found - (part - part[0])[record], pa.int32())
                 )
-            yield pa.RecordBatch.from_pylist(out, hit_schema)
+                taken = texts.take(pa.array(own + at))
+                yield pa.RecordBatch.from_arrays([taken.field("name"), taken.field("content"), hits], schema=hit_schema)
+                at = after
 
     hit_schema = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("hits", pa.list_(pa.int32()))])
     ordered = F.sort_array(F.collect_list(F.struct("origin", "name", "content", "size", "bytes")))
