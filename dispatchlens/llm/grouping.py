@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.stored import stored
+from dispatchlens.llm.stored import small_side, stored
 from dispatchlens.llm.words import mix
 
 #: Counters for how common values are.  Values that share one only make the search slower.
@@ -97,7 +97,8 @@ def pairs_between_groups(sets: DataFrame, groups: DataFrame, percent: int, job:
     mixed = placed.groupBy("value").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("size", "root"))["root"].alias("main")
     )
-    placed = stored(placed.join(mixed.where("low < high").select("value", "main"), "value").drop("size"), job)
+    mixed = stored(mixed.where("low < high").select("value", "main"), job)
+    placed = stored(placed.join(small_side(mixed), "value").drop("size"), job)
     side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "at")]
     left = placed.where("root <> main").select("value", "main", *side("a"))
     both = left.join(placed.select("value", *side("b")), "value")
@@ -123,19 +124,22 @@ def similar_groups(
     ``node``, ``members`` (array of distinct longs).
     """
     members = items.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket").distinct(), job)
+    # Copies of one item share all their buckets, which says nothing about others.
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = stored(shared.where("first < last").drop("last"), job)
+    members = stored(members.join(small_side(shared), "bucket").distinct(), job)
     # The item that shares most buckets is the likeliest original of its copies.
     degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    hubs = members.join(degrees, "node").groupBy("bucket").agg(
-        F.max(F.struct("degree", "node"))["node"].alias("hub"), F.min("node").alias("first")
-    )
-    near = members.join(hubs, "bucket").select("node", F.explode(F.array("hub", "first")).alias("hub")).where("node <> hub")
+    hubs = members.join(degrees, "node").groupBy("bucket").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"))
+    members = stored(members.join(hubs, "bucket").select("bucket", "node", "first", "hub"), job)
+    near = members.select("node", F.explode(F.array("hub", "first")).alias("hub")).where("node <> hub")
     pairs = stored(near.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), job)
     links = stored(confirm(pairs), job)
     groups = connected_components(links, job)
 
-    placed = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    # Each item has been compared with its buckets' hubs, so only the others can have missed each other.
+    others = members.where("node <> hub and node <> first")
+    placed = others.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = stored(placed.join(mixed.select("bucket"), "bucket").select("node").distinct(), job)
     rest = pairs_between_groups(stored(sets(apart), job), groups, percent, job)
