@@ -93,12 +93,11 @@ def pairs_between_groups(sets: DataFrame, groups: DataFrame, percent: int, job:
     placed = rarest_values(sets, percent).join(groups.join(sizes, "root"), "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node")).withColumn("size", F.coalesce("size", F.lit(1)))
     placed = stored(placed, job)
+    mixed = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = stored(placed.join(small_side(stored(mixed.select("value"), job)), "value"), job)
     # The largest group at a value is compared with the others, not with itself.
-    mixed = placed.groupBy("value").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("size", "root"))["root"].alias("main")
-    )
-    mixed = stored(mixed.where("low < high").select("value", "main"), job)
-    placed = stored(placed.join(small_side(mixed), "value").drop("size"), job)
+    main = placed.groupBy("value").agg(F.max(F.struct("size", "root"))["root"].alias("main"))
+    placed = stored(placed.join(main, "value").drop("size"), job)
     side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "n", "at")]
     left = placed.where("root <> main").select("value", "main", *side("a"))
     both = left.join(placed.select("value", *side("b")), "value")
