@@ -44,16 +44,16 @@ def previous_factors(data: np.ndarray, offsets: np.ndarray, groups: np.ndarray,
     def ranked(keys: np.ndarray) -> np.ndarray:
         order = np.argsort(keys)
         keys = keys[order]
-        out = np.empty(total, np.int64)
+        out = np.empty(total, np.int32)  # half the memory, for all levels stay
         out[order] = np.cumsum(np.concatenate(([0], keys[1:] != keys[:-1])))
         return out
 
     # ranks[i] orders suffixes by their first 2^i codes.
     ranks, size, base = [codes], 1, int(codes.max(initial=0)) + total
     while size * 2 <= length:
-        ranks.append(ranked(ranks[-1] * base + np.roll(ranks[-1], -size)))
+        ranks.append(ranked(ranks[-1].astype(np.int64) * base + np.roll(ranks[-1], -size)))
         size *= 2
-    order = np.argsort(ranks[-1] * base + np.roll(ranks[-1], size - length), kind="stable")
+    order = np.argsort(ranks[-1].astype(np.int64) * base + np.roll(ranks[-1], size - length), kind="stable")
 
     best, source = np.zeros(total, np.int64), np.zeros(total, np.int64)
     before = nearest_smaller(order)
