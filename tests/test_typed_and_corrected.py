@@ -13,6 +13,7 @@ from dispatchlens.operators import models as MD
 from dispatchlens.operators.dedup import latest_version_per_event, record_corrections
 from dispatchlens.operators.features import curate, incident_month
 from dispatchlens.operators.reports import precinct_slow_vs_expected, response_by_cip_class, response_by_cip_class_and_hour, response_by_hour
+from dispatchlens.operators.typed import typed_incidents, typed_values, unread_values
 from dispatchlens.plans import curation, feeds, streams
 from dispatchlens.plans.incremental import curate_feed_files, monthly_summary, summarize_new_files
 from dispatchlens.schema import RAW_COLUMNS
@@ -81,6 +82,19 @@ def test_typed_values_equal_a_plain_reader(spark, data_root):
     assert sorted(map(str, unread)) == sorted(map(str, _rows(spark.table("dispatch.unread_values"))))
 
 
+def test_typed_values_are_read_by_code_that_the_jvm_compiles(spark):
+    # Made up: noon, midnight, missing zeros, hours that no clock shows, and the first year.
+    stamps = ["1/2/2025 7:05:09 pm", "01/02/2025 12:00:00 AM", "01/02/2025 12:00:00 PM", "01/02/2025 13:00:00 PM", "01/02/2025 0:10:00 AM", "02/30/2025 01:00:00 AM", "01/02/0000 01:00:00 AM"]
+    raw = spark.createDataFrame([tuple(s if c == "ADD_TS" else None for c in RAW_COLUMNS) for s in stamps], ", ".join(f"`{c}` string" for c in RAW_COLUMNS))
+    values = typed_values(raw)
+    read = [r.t for r in values.select(F.col("typed.ADD_TS").cast("string").alias("t")).collect()]
+    assert read == ["2025-01-02 19:05:09", "2025-01-02 00:00:00", "2025-01-02 12:00:00", None, None, None, "0000-01-02 01:00:00"]
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for rows in (typed_incidents(values), unread_values(values)):
+        stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+        assert stages.size() and max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_corrections_lead_from_the_first_version_to_the_current_one(spark, data_root):
     raw = incidents_raw(spark, f"{data_root}/odd")
     versions = collections.defaultdict(set)
