@@ -270,6 +270,20 @@ def test_pipeline_stages_take_odd_tables(spark, docs, empty, data_root):
     assert [r.doc_id for r in kept] == [1]
 
 
+def test_a_filter_on_edited_texts_runs_no_function_twice(docs, spark, capsys):
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.remove_repeated_passages):
+        capsys.readouterr()
+        stage(spark, docs, "").explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_characters_that_a_cut_splits_go_whole(spark):
+    # Made-up texts: the repeated bytes start within a character, since both end in the byte A9.
+    rows = [(1, "a\u00e9" + prose(13, 60)), (2, "b\u0169" + prose(13, 60))]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 200, whole_characters=True)
+    assert {r.doc_id: bytes(r.kept_bytes).decode() for r in found.collect()} == {1: rows[0][1], 2: "b"}
+
+
 def test_short_lines_keep_a_document_that_lost_a_long_one(spark):
     # Made-up texts.
     notice = prose(10, 12)
