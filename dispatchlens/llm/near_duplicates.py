@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.grouping import similar_groups
+from dispatchlens.llm.grouping import shared_buckets, similar_groups
 from dispatchlens.llm.stored import small_side, stored
 from dispatchlens.llm.words import blocks, mix, shingles, words
 
@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
         both = both.withColumn("common", common("set_a", "set_b"))
         return both.where(f"100 * common >= {percent} * (n_a + n_b - common)").select("a", "b")
 
-    groups = similar_groups(items.select("node", "buckets"), confirm, lambda nodes: stored(sets(nodes), job), percent, job)
+    members = shared_buckets(items.select("node", "buckets"), job)
+    groups = similar_groups(members, confirm, lambda nodes: stored(sets(nodes), job), percent, job)
     named = items.select("node", "key").join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("key").alias("component_id"))
     named = named.join(names, "root").select("node", "component_id")
