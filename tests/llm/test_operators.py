@@ -148,6 +148,32 @@ def test_first_copy_of_a_passage_stays(docs):
     assert not found[1].removed and not found[4].removed and len(found[5].removed) == 1
 
 
+def test_passages_are_cut_without_a_python_copy_of_the_texts(spark):
+    text = "aé漢😀b" * 3
+    data = text.encode()
+    spans = [[(0, 2), (2, 5), (7, 9)], [(3, 12)], [(1, 4), (3, 8), (12, 20), (20, len(data))], [(0, len(data))], None]
+    rows = spark.createDataFrame([(i, text, s) for i, s in enumerate(spans)], "i long, text string, spans array<struct<start:long,end:long>>")
+    rows = rows.withColumn("removed", repeated_passages.merged_spans("spans"))
+    for whole in (False, True):
+        found = rows.withColumn("kept", repeated_passages.without_spans("text", "removed", whole)).orderBy("i").collect()
+        for row, own in zip(found, spans[:-1]):
+            gone = {i for a, b in own for i in range(a, b)}
+            assert {i for a, b in row.removed for i in range(a, b)} == gone
+            assert all(a[1] < b[0] for a, b in zip(row.removed, row.removed[1:]))
+            if whole:
+                ends = [0]
+                for c in text:
+                    ends.append(ends[-1] + len(c.encode()))
+                kept = "".join(c for c, a, b in zip(text, ends, ends[1:]) if not gone & set(range(a, b))).encode()
+            else:
+                kept = bytes(b for i, b in enumerate(data) if i not in gone)
+            assert bytes(row.kept) == kept
+        assert found[-1].removed is None
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    plan = repeated_passages.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
+
+
 def test_quality_counts_and_verdicts(docs, texts, empty):
     found = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
     assert found[1].kept and found[1].n_words == 300 and not found[1].base_failed
