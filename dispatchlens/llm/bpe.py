@@ -173,8 +173,11 @@ class Encoder:
             else:
                 token = self._shorter[token]
 
-    def unknown_chunks(self, texts: list[str]) -> list[str]:
-        """The chunks between spaces in ``texts`` that the encoder doesn't remember."""
+    def unknown_chunks(self, texts: list[str], most: int = REMEMBERED) -> list[str]:
+        """The chunks between spaces in ``texts`` that the encoder doesn't remember.
+        If it remembers more than ``most``, it forgets them first, so that none is missed later."""
+        if len(self._chunks) > most:
+            self._chunks.clear()
         found: set[str] = set()
         for text in texts:
             found.update(text.split(" "))

@@ -26,6 +26,9 @@ from dispatchlens.llm.stored import stored
 
 #: Parts that the pieces of one length are numbered in; a very common length is spread over them.
 PARTS = 64
+#: Chunks of text that a worker remembers from one run of texts to the next.  Most are
+#: rare, and the library encodes them again faster than a full memory could be kept.
+LIBRARY_REMEMBERED = 50_000
 
 PIECE = T.StructType(
     [
@@ -50,7 +53,7 @@ def _library_words(encoder: Encoder, texts: list[str]) -> None:
         encoder.library = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
     plain = [
         c
-        for c in encoder.unknown_chunks(texts)
+        for c in encoder.unknown_chunks(texts, LIBRARY_REMEMBERED)
         if c and not c[0].isspace() and (c.isascii() or max(c) < _PLAIN_BELOW) and not any(s in c for s in vocabulary.special)
     ]
     if not plain:

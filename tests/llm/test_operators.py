@@ -174,6 +174,16 @@ def test_passages_are_cut_without_a_python_copy_of_the_texts(spark):
     assert "ArrowEvalPython" not in plan
 
 
+def test_packing_remembers_few_words_and_encodes_all(monkeypatch):
+    monkeypatch.setattr(packing, "LIBRARY_REMEMBERED", 100)
+    library, encoder = Tokenizer.from_file(vocabulary_path()), bpe.Encoder(bpe.read_vocabulary(vocabulary_path()))
+    for seed in range(6):
+        text = prose(20 + seed, 90)
+        packing._library_words(encoder, [text])
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder._chunks) <= 200
+
+
 def test_quality_counts_and_verdicts(docs, texts, empty):
     found = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
     assert found[1].kept and found[1].n_words == 300 and not found[1].base_failed
